@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.money import money_sum
 from salesmart.schemas import CURATED_COLUMNS
 
 # The catalog table's fixed daily window.
@@ -26,7 +27,7 @@ def daily_category_totals(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy(
         F.col("date").alias("transaction_date"), "category_id", "category_name"
     ).agg(
-        F.sum("amount").alias("total_amount"),
+        money_sum("amount").alias("total_amount"),
         F.count("transaction_id").alias("transaction_count"),
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import parse_day
+from salesmart.functions.money import money_sum
 from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 ENRICHED_COLUMNS = [
@@ -36,9 +37,16 @@ def dimension_lookup(dim: DataFrame) -> DataFrame:
 
 
 def enrich(
-    transactions: DataFrame, dim: DataFrame, *, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    transactions: DataFrame,
+    dim: DataFrame,
+    *,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    keep: list[str] | tuple[str, ...] = (),
 ) -> DataFrame:
-    """Seven-column enriched transactions with the strictly parsed day in ``date``."""
+    """Seven-column enriched transactions with the strictly parsed day in ``date``.
+
+    Columns named in ``keep`` are carried through after the seven.
+    """
     lookup = broadcast_if_small(dimension_lookup(dim), broadcast_rows)
     joined = transactions.join(lookup, transactions["category_id"] == lookup["_dim_id"], "inner")
     return joined.select(
@@ -49,6 +57,7 @@ def enrich(
         "category_id",
         "category_name",
         "category_description",
+        *keep,
     )
 
 
@@ -91,5 +100,5 @@ def unmatched_transactions(transactions: DataFrame, dim: DataFrame) -> DataFrame
         F.lit("unknown_category")
     )
     return dropped.groupBy(reason.alias("reason"), F.col("category_id")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")
+        F.count(F.lit(1)).alias("rows"), money_sum("amount").alias("amount")
     )

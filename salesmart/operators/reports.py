@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start
+from salesmart.functions.money import money_sum
 from salesmart.operators.curate import from_date, with_avg_amount
 
 
@@ -22,7 +23,7 @@ def sales_by_category(curated: DataFrame) -> DataFrame:
     return (
         curated.groupBy("category_name")
         .agg(
-            F.sum("total_amount").alias("total_sales"),
+            money_sum("total_amount").alias("total_sales"),
             F.sum("transaction_count").alias("total_transactions"),
         )
         .orderBy(F.col("total_sales").desc_nulls_last(), F.col("category_name").asc_nulls_last())
@@ -33,7 +34,7 @@ def category_total_sales(curated: DataFrame) -> DataFrame:
     """Sales only, per category name, highest first."""
     return (
         curated.groupBy("category_name")
-        .agg(F.sum("total_amount").alias("total_sales"))
+        .agg(money_sum("total_amount").alias("total_sales"))
         .orderBy(F.col("total_sales").desc_nulls_last(), F.col("category_name").asc_nulls_last())
     )
 
@@ -51,7 +52,7 @@ def daily_sales_trend(curated: DataFrame, start: dt.date | None = dt.date(2024,
     return (
         rows.groupBy("transaction_date")
         .agg(
-            F.sum("total_amount").alias("daily_total"),
+            money_sum("total_amount").alias("daily_total"),
             F.sum("transaction_count").alias("daily_transactions"),
         )
         .orderBy("transaction_date")
@@ -62,7 +63,7 @@ def monthly_category_sales(curated: DataFrame) -> DataFrame:
     """Sales per month and category name; every category of every month is listed."""
     return (
         curated.groupBy(month_start("transaction_date").alias("month"), "category_name")
-        .agg(F.sum("total_amount").alias("monthly_sales"))
+        .agg(money_sum("total_amount").alias("monthly_sales"))
         .orderBy(
             F.col("month").asc_nulls_last(),
             F.col("monthly_sales").desc_nulls_last(),
@@ -82,7 +83,7 @@ def top_category_per_month(curated: DataFrame) -> DataFrame:
     monthly = (
         curated.where(F.col("transaction_date").isNotNull())
         .groupBy(month_start("transaction_date").alias("month"), "category_name")
-        .agg(F.sum("total_amount").alias("monthly_sales"))
+        .agg(money_sum("total_amount").alias("monthly_sales"))
     )
     rank_key = F.struct(
         F.col("monthly_sales").isNull().alias("no_sales"),
@@ -130,13 +131,13 @@ def report_total_reconciliation(curated: DataFrame) -> DataFrame:
         )
     )
 
-    def total(measure: str, column: str = "value") -> Column:
-        return F.sum(F.when(F.col("measure") == measure, F.col(column)))
+    def total(measure: str) -> Column:
+        return money_sum(F.when(F.col("measure") == measure, F.col("value")))
 
     return parts.agg(
         total("curated_total").alias("curated_total"),
         total("by_category").alias("by_category"),
         total("by_month").alias("by_month"),
         total("by_day").alias("by_day"),
-        total("curated_total", "count").alias("curated_count"),
+        F.sum(F.when(F.col("measure") == "curated_total", F.col("count"))).alias("curated_count"),
     )

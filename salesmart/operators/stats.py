@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import parse_day
+from salesmart.functions.money import money_sum
 
 # Relative standard deviation of the distinct-count sketch (about 1%).
 DISTINCT_RSD = 0.01
@@ -54,7 +55,7 @@ def category_trend_fit(curated: DataFrame, origin: dt.date = TREND_ORIGIN) -> Da
     daily = (
         curated.where(F.col("transaction_date").isNotNull() & F.col("total_amount").isNotNull())
         .groupBy("category_name", "transaction_date")
-        .agg(F.sum("total_amount").alias("y"))
+        .agg(money_sum("total_amount").alias("y"))
         .withColumn("x", F.datediff(F.col("transaction_date"), F.lit(origin)).cast("double"))
     )
     return daily.groupBy("category_name").agg(
@@ -69,7 +70,7 @@ def top_customers_by_spend(transactions: DataFrame, k: int = 10) -> DataFrame:
     return (
         transactions.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("transactions"))
+        .agg(money_sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("transactions"))
         .orderBy(F.col("total_amount").desc_nulls_last(), F.col("customer_id").asc())
         .limit(k)
     )
