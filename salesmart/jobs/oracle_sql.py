@@ -183,3 +183,212 @@ DELETE_CATEGORIES_BY_IDS_SQL = """
 SELECT * FROM categories WHERE id IS NULL OR id NOT IN (1,2,3,4,5,6,7,8,9,10,11,12,13,14,15,16,17,18,19,20)"""
 
 FETCH_DIMENSION_JDBC_SQL = "SELECT id, name, description FROM categories"
+
+# Landing lines typed with the fixed raw schema: one row per distinct non-blank
+# (file_path, line_number); a field of the wrong JSON type is NULL and marks the line corrupt.
+SCANNED_CTE = """
+listed AS (SELECT DISTINCT file_path, line_number, arrived_at, line FROM txn_lines),
+flagged AS (
+  SELECT *, regexp_full_match(line, '\\s*') AS blank,
+         coalesce(json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', false) AS is_obj
+  FROM listed
+),
+objects AS (SELECT *, CASE WHEN is_obj THEN line END AS obj FROM flagged),
+kinds AS (
+  SELECT *,
+    json_type(obj, '$.transaction_id') AS k_tid,
+    json_type(obj, '$.amount') AS k_amt,
+    json_type(obj, '$.date') AS k_date,
+    json_type(obj, '$.category_id') AS k_cat,
+    json_type(obj, '$.customer_id') AS k_cust
+  FROM objects WHERE NOT blank
+),
+scanned AS (
+  SELECT file_path, line_number, arrived_at, line,
+    CASE WHEN k_tid = 'VARCHAR' THEN json_extract_string(obj, '$.transaction_id') END AS transaction_id,
+    CASE WHEN k_amt IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT')
+         THEN CAST(json_extract(obj, '$.amount') AS DOUBLE) END AS amount,
+    CASE WHEN k_date = 'VARCHAR' THEN json_extract_string(obj, '$.date') END AS date,
+    CASE WHEN k_cat IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(obj, '$.category_id') AS INTEGER) END AS category_id,
+    CASE WHEN k_cust = 'VARCHAR' THEN json_extract_string(obj, '$.customer_id') END AS customer_id,
+    NOT is_obj AS malformed,
+    is_obj AND (
+      coalesce(k_tid NOT IN ('VARCHAR', 'NULL'), false)
+      OR coalesce(k_amt NOT IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT', 'NULL'), false)
+      OR coalesce(k_date NOT IN ('VARCHAR', 'NULL'), false)
+      OR coalesce(k_cust NOT IN ('VARCHAR', 'NULL'), false)
+      OR coalesce(k_cat NOT IN ('UBIGINT', 'BIGINT', 'NULL'), false)
+      OR (k_cat IN ('UBIGINT', 'BIGINT') AND TRY_CAST(json_extract_string(obj, '$.category_id') AS INTEGER) IS NULL)
+    ) AS bad_type
+  FROM kinds
+)"""
+
+SCAN_RAW_JSON_SQL = f"""WITH {SCANNED_CTE}
+SELECT file_path, line_number, transaction_id, amount, date, category_id, customer_id, malformed OR bad_type AS corrupt
+FROM scanned"""
+
+RAW_LINE_QUARANTINE_SQL = f"""WITH {SCANNED_CTE}
+SELECT file_path, line_number, line,
+  CASE WHEN malformed THEN 'malformed' WHEN bad_type THEN 'bad_type'
+       WHEN date IS NOT NULL AND {DAY_SQL.format(c='date')} IS NULL THEN 'bad_date' END AS reason
+FROM scanned
+WHERE malformed OR bad_type OR (date IS NOT NULL AND {DAY_SQL.format(c='date')} IS NULL)"""
+
+RAW_FILE_INVENTORY_SQL = f"""WITH {SCANNED_CTE}
+SELECT f.file_path, min(f.arrived_at) AS arrived_at, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE f.blank)::BIGINT AS blank_lines,
+       count(*) FILTER (WHERE s.malformed OR s.bad_type)::BIGINT AS corrupt_lines,
+       count(*) FILTER (WHERE NOT f.blank AND NOT (s.malformed OR s.bad_type))::BIGINT AS clean_lines
+FROM flagged f LEFT JOIN scanned s USING (file_path, line_number)
+GROUP BY f.file_path"""
+
+LATE_LINE_REPORT_SQL = f"""WITH {SCANNED_CTE},
+m AS (
+  SELECT try_strptime(regexp_extract(file_path, '^(?:.*/)?raw/([0-9]{{4}})/([0-9]{{2}})/', 1) || '-' ||
+                      regexp_extract(file_path, '^(?:.*/)?raw/([0-9]{{4}})/([0-9]{{2}})/', 2) || '-01', '%Y-%m-%d')::DATE AS month,
+         {DAY_SQL.format(c='date')} AS day,
+         (arrived_at AT TIME ZONE 'UTC')::DATE AS arrival_day
+  FROM scanned
+)
+SELECT month, count(*)::BIGINT AS lines, count(day)::BIGINT AS dated_lines,
+       count(*) FILTER (WHERE day < month)::BIGINT AS late_lines,
+       max(arrival_day - day)::INTEGER AS max_lag_days
+FROM m GROUP BY month"""
+
+# The curated totals of landing lines, as a full refresh writes them.
+LINES_CURATED_CTE = f"""{SCANNED_CTE},
+lines_curated AS (
+  SELECT {DAY_SQL.format(c='s.date')} AS transaction_date, s.category_id, c.name AS category_name,
+         {MONEY_SUM.format(c='s.amount')} AS total_amount, count(s.transaction_id) AS transaction_count
+  FROM scanned s JOIN categories c ON s.category_id = c.id
+  GROUP BY 1, 2, 3
+)"""
+
+DAILY_CATEGORY_REFRESH_SQL = f"WITH {LINES_CURATED_CTE} SELECT * FROM lines_curated"
+
+INCREMENTAL_DAY_MERGE_SQL = DAILY_CATEGORY_REFRESH_SQL
+
+STREAMING_DAILY_TOTALS_SQL = DAILY_CATEGORY_REFRESH_SQL
+
+CURATED_OUTPUT_AUDIT_SQL = f"""WITH {LINES_CURATED_CTE}
+SELECT transaction_date, count(*)::BIGINT AS rows, 1::BIGINT AS files FROM lines_curated GROUP BY transaction_date"""
+
+# Curated totals of the lines that landed before 2024-07-01 00:00 UTC.
+EARLY_CURATED_CTE = f"""{SCANNED_CTE},
+early_curated AS (
+  SELECT {DAY_SQL.format(c='s.date')} AS transaction_date, s.category_id, c.name AS category_name,
+         {MONEY_SUM.format(c='s.amount')} AS total_amount, count(s.transaction_id) AS transaction_count
+  FROM scanned s JOIN categories c ON s.category_id = c.id
+  WHERE s.arrived_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+  GROUP BY 1, 2, 3
+),
+lines_curated AS (
+  SELECT {DAY_SQL.format(c='s.date')} AS transaction_date, s.category_id, c.name AS category_name,
+         {MONEY_SUM.format(c='s.amount')} AS total_amount, count(s.transaction_id) AS transaction_count
+  FROM scanned s JOIN categories c ON s.category_id = c.id
+  GROUP BY 1, 2, 3
+)"""
+
+BACKFILL_DAY_RANGE_SQL = f"""WITH {EARLY_CURATED_CTE}
+SELECT * FROM early_curated
+WHERE transaction_date IS NULL OR transaction_date NOT BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+UNION ALL
+SELECT * FROM lines_curated WHERE transaction_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'"""
+
+LATE_RESTATEMENT_REPORT_SQL = f"""WITH {EARLY_CURATED_CTE}
+SELECT coalesce(b.transaction_date, a.transaction_date) AS transaction_date,
+       coalesce(b.category_id, a.category_id) AS category_id,
+       coalesce(b.category_name, a.category_name) AS category_name,
+       b.total_amount AS before_amount, b.transaction_count AS before_count,
+       a.total_amount AS after_amount, a.transaction_count AS after_count
+FROM early_curated b FULL OUTER JOIN lines_curated a
+  ON b.transaction_date IS NOT DISTINCT FROM a.transaction_date
+ AND b.category_id IS NOT DISTINCT FROM a.category_id
+ AND b.category_name IS NOT DISTINCT FROM a.category_name
+WHERE b.transaction_count IS NULL OR a.transaction_count IS NULL
+   OR b.transaction_count <> a.transaction_count
+   OR abs(b.total_amount - a.total_amount) > 0.000001
+   OR (b.total_amount IS NULL) <> (a.total_amount IS NULL)"""
+
+# Result pages taken once per (statement_id, page_number), with the body parsed.
+PAGES_CTE = """
+pages AS (SELECT DISTINCT ON (statement_id, page_number) * FROM result_pages ORDER BY statement_id, page_number),
+parsed AS (
+  SELECT statement_id, started_at, page_number, next_token,
+         from_json(body, '{"ColumnMetadata": [{"name": "VARCHAR", "typeName": "VARCHAR"}],
+                           "Records": [["JSON"]], "TotalNumRows": "BIGINT"}') AS b
+  FROM pages
+),
+records AS (
+  SELECT statement_id, page_number, b.ColumnMetadata AS meta,
+         unnest(b.Records) AS record, unnest(generate_series(1, len(b.Records))) AS record_index
+  FROM parsed
+),
+decoded AS (
+  SELECT statement_id, page_number, record_index::INTEGER AS record_index,
+    CASE WHEN meta[list_position(list_transform(meta, lambda m: m.name), 'id')].typeName = 'int4'
+         THEN TRY_CAST(json_extract_string(record[list_position(list_transform(meta, lambda m: m.name), 'id')], '$.longValue') AS INTEGER) END AS id,
+    CASE WHEN meta[list_position(list_transform(meta, lambda m: m.name), 'name')].typeName <> 'int4'
+         THEN json_extract_string(record[list_position(list_transform(meta, lambda m: m.name), 'name')], '$.stringValue') END AS name,
+    CASE WHEN meta[list_position(list_transform(meta, lambda m: m.name), 'description')].typeName <> 'int4'
+         THEN json_extract_string(record[list_position(list_transform(meta, lambda m: m.name), 'description')], '$.stringValue') END AS description
+  FROM records
+),
+completeness AS (
+  SELECT statement_id, min(started_at) AS started_at, count(*)::BIGINT AS pages,
+         sum(coalesce(len(b.Records), 0))::BIGINT AS records, max(b.TotalNumRows) AS total_rows,
+         coalesce(min(page_number) = 1 AND max(page_number) = count(*)
+           AND max(page_number) FILTER (WHERE next_token IS NULL) = max(page_number)
+           AND count(*) FILTER (WHERE next_token IS NULL) = 1
+           AND sum(coalesce(len(b.Records), 0)) = max(b.TotalNumRows), false) AS complete
+  FROM parsed GROUP BY statement_id
+),
+latest AS (
+  SELECT statement_id FROM completeness WHERE complete
+  ORDER BY started_at DESC, statement_id DESC LIMIT 1
+)"""
+
+DECODE_RESULT_PAGES_SQL = f"WITH {PAGES_CTE} SELECT * FROM decoded"
+
+RESULT_PAGE_COMPLETENESS_SQL = f"WITH {PAGES_CTE} SELECT * FROM completeness"
+
+DIMENSION_FROM_LATEST_STATEMENT_SQL = f"""WITH {PAGES_CTE}
+SELECT id, name, description FROM decoded WHERE statement_id IN (SELECT statement_id FROM latest)"""
+
+RESULT_CELL_TAG_AUDIT_SQL = """
+WITH pages AS (SELECT DISTINCT ON (statement_id, page_number) * FROM result_pages ORDER BY statement_id, page_number),
+parsed AS (
+  SELECT from_json(body, '{"ColumnMetadata": [{"name": "VARCHAR", "typeName": "VARCHAR"}], "Records": [["JSON"]]}') AS b
+  FROM pages
+),
+records AS (SELECT b.ColumnMetadata AS meta, unnest(b.Records) AS record FROM parsed),
+cells AS (
+  SELECT meta[i].typeName AS type_name, record[i] AS cell
+  FROM (SELECT meta, record, unnest(generate_series(1, len(record))) AS i FROM records)
+),
+tagged AS (
+  SELECT type_name,
+         CASE WHEN len(json_keys(cell)) = 0 THEN 'empty' ELSE array_to_string(list_sort(json_keys(cell)), ',') END AS tag
+  FROM cells
+)
+SELECT type_name, tag, count(*)::BIGINT AS cells,
+       coalesce(tag = CASE WHEN type_name = 'int4' THEN 'longValue' ELSE 'stringValue' END, false) AS usable
+FROM tagged GROUP BY type_name, tag"""
+
+DIMENSION_DRIFT_REPORT_SQL = f"""WITH {PAGES_CTE},
+fetched AS (SELECT DISTINCT id, name, description FROM decoded WHERE statement_id IN (SELECT statement_id FROM latest) AND id IS NOT NULL),
+stored AS (SELECT DISTINCT id, name, description FROM categories WHERE id IS NOT NULL),
+f AS (SELECT id, list_sort(list((name, description))) AS pairs, list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names FROM fetched GROUP BY id),
+s AS (SELECT id, list_sort(list((name, description))) AS pairs, list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names FROM stored GROUP BY id)
+SELECT coalesce(f.id, s.id) AS id,
+       CASE WHEN s.id IS NULL THEN 'added' WHEN f.id IS NULL THEN 'removed'
+            WHEN f.pairs IS DISTINCT FROM s.pairs THEN 'changed' ELSE 'same' END AS status,
+       coalesce(f.names, []::VARCHAR[]) AS fetched_names, coalesce(s.names, []::VARCHAR[]) AS stored_names
+FROM f FULL OUTER JOIN s ON f.id = s.id"""
+
+REFRESH_WITH_FETCHED_DIMENSION_SQL = f"""WITH {SCANNED_CTE}, {PAGES_CTE.strip()},
+dim AS (SELECT id, name FROM decoded WHERE statement_id IN (SELECT statement_id FROM latest))
+SELECT {DAY_SQL.format(c='s.date')} AS transaction_date, s.category_id, d.name AS category_name,
+       {MONEY_SUM.format(c='s.amount')} AS total_amount, count(s.transaction_id) AS transaction_count
+FROM scanned s JOIN dim d ON s.category_id = d.id
+GROUP BY 1, 2, 3"""

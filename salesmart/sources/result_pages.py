@@ -110,13 +110,13 @@ def completeness(pages: DataFrame) -> DataFrame:
         F.max("total_rows").alias("total_rows"),
         F.min("page_number").alias("first_page"),
         F.max("page_number").alias("last_page"),
-        F.max_by("next_token", "page_number").alias("last_token"),
+        F.max(F.when(F.col("next_token").isNull(), F.col("page_number"))).alias("untokened_page"),
         F.count_if(F.col("next_token").isNull()).alias("untokened_pages"),
     )
     complete = (
         (F.col("first_page") == 1)
         & (F.col("last_page") == F.col("pages"))
-        & F.col("last_token").isNull()
+        & (F.col("untokened_page") == F.col("last_page"))
         & (F.col("untokened_pages") == 1)
         & (F.col("records") == F.col("total_rows"))
     )

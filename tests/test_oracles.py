@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from salesmart.jobs import catalog, dimension, quality, refresh, reports
+from salesmart.jobs import catalog, dimension, landing, quality, refresh, reports, warehouse
 from salesmart.jobs import oracle_sql as sql
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 
@@ -48,6 +48,29 @@ CASES = {
     "save_curated_as_table": (catalog.save_curated_as_table, sql.DAILY_CATEGORY_TOTALS_SQL, False),
     "curated_catalog_table": (catalog.curated_catalog_table, sql.CURATED_2024_WINDOW_SQL, False),
     "report_csv_export": (catalog.report_csv_export, sql.SALES_BY_CATEGORY_SQL, True),
+    "scan_raw_json": (landing.scan_raw_json, sql.SCAN_RAW_JSON_SQL, False),
+    "raw_file_inventory": (landing.raw_file_inventory, sql.RAW_FILE_INVENTORY_SQL, False),
+    "late_line_report": (landing.late_line_report, sql.LATE_LINE_REPORT_SQL, False),
+    "raw_line_quarantine": (refresh.raw_line_quarantine, sql.RAW_LINE_QUARANTINE_SQL, False),
+    "daily_category_refresh": (refresh.daily_category_refresh, sql.DAILY_CATEGORY_REFRESH_SQL, False),
+    "incremental_day_merge": (refresh.incremental_day_merge, sql.INCREMENTAL_DAY_MERGE_SQL, False),
+    "curated_output_audit": (refresh.curated_output_audit, sql.CURATED_OUTPUT_AUDIT_SQL, False),
+    "backfill_day_range": (refresh.backfill_day_range, sql.BACKFILL_DAY_RANGE_SQL, False),
+    "late_restatement_report": (refresh.late_restatement_report, sql.LATE_RESTATEMENT_REPORT_SQL, False),
+    "refresh_with_fetched_dimension": (
+        refresh.refresh_with_fetched_dimension,
+        sql.REFRESH_WITH_FETCHED_DIMENSION_SQL,
+        False,
+    ),
+    "decode_result_pages": (warehouse.decode_result_pages, sql.DECODE_RESULT_PAGES_SQL, False),
+    "result_page_completeness": (warehouse.result_page_completeness, sql.RESULT_PAGE_COMPLETENESS_SQL, False),
+    "result_cell_tag_audit": (warehouse.result_cell_tag_audit, sql.RESULT_CELL_TAG_AUDIT_SQL, False),
+    "dimension_from_latest_statement": (
+        warehouse.dimension_from_latest_statement,
+        sql.DIMENSION_FROM_LATEST_STATEMENT_SQL,
+        False,
+    ),
+    "dimension_drift_report": (warehouse.dimension_drift_report, sql.DIMENSION_DRIFT_REPORT_SQL, False),
 }
 
 
