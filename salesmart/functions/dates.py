@@ -2,9 +2,10 @@
 
 A transaction's day arrives as text.  Only the exact ``yyyy-MM-dd`` shape
 (ten characters, no blanks) that names a real calendar day is a day; every
-other text, and NULL, gives NULL.  ``try_to_date`` alone already rejects
-most malformed texts without raising under ANSI mode; the shape check
-makes the rule explicit (for example for a trailing newline).
+other text, and NULL, gives NULL.  The shape check rejects what a plain
+cast would accept (``2024-3-7``, blanks, a time suffix); ``try_cast`` then
+rejects impossible days such as ``2024-02-30`` without raising under ANSI
+mode.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 # The only accepted day text shape: four digits, dash, two digits, dash, two digits.
 DAY_TEXT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DAY_FORMAT = "yyyy-MM-dd"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
 def parse_day(text: Column | str) -> Column:
     """The DATE named by a strict ``yyyy-MM-dd`` text, else NULL."""
     t = _col(text)
-    return F.when(t.rlike(DAY_TEXT_SHAPE), F.try_to_date(t, DAY_FORMAT))
+    return F.when(t.rlike(DAY_TEXT_SHAPE), t.try_cast("date"))
 
 
 def is_valid_day_text(text: Column | str) -> Column:

@@ -42,12 +42,19 @@ def enrich(
     *,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     keep: list[str] | tuple[str, ...] = (),
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Seven-column enriched transactions with the strictly parsed day in ``date``.
 
-    Columns named in ``keep`` are carried through after the seven.
+    Columns named in ``keep`` are carried through after the seven.  A
+    caller that already counted the dimension passes ``dim_rows`` so the
+    size check needs no second count.
     """
-    lookup = broadcast_if_small(dimension_lookup(dim), broadcast_rows)
+    lookup = dimension_lookup(dim)
+    if dim_rows is None:
+        lookup = broadcast_if_small(lookup, broadcast_rows)
+    elif dim_rows <= broadcast_rows:
+        lookup = F.broadcast(lookup)
     joined = transactions.join(lookup, transactions["category_id"] == lookup["_dim_id"], "inner")
     return joined.select(
         "transaction_id",
