@@ -1,8 +1,8 @@
 """Customer and amount statistics over transactions.
 
-Exact distinct counts use Spark's two-level distinct aggregation;
-approximate ones use HyperLogLog++ and a quantile sketch, which merge
-partial results from every task without moving the rows themselves.
+Distinct counts use Spark's two-level distinct aggregation (de-duplicate
+pairs map-side, then count); quantiles use a mergeable sketch whose
+partial results combine from every task without moving the rows.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import parse_day
 from salesmart.functions.money import money_sum
 
-# Relative standard deviation of the distinct-count sketch (about 1%).
-DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 TREND_ORIGIN = dt.date(2024, 1, 1)
@@ -27,10 +25,21 @@ def distinct_customers_by_category(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("category_name").agg(F.count_distinct("customer_id").alias("customers"))
 
 
-def approx_distinct_customers_by_day(transactions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct customers per parsed day (the NULL day is one group)."""
-    return transactions.groupBy(parse_day(F.col("date")).alias("transaction_date")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate")
+def approx_distinct_customers_by_day(transactions: DataFrame) -> DataFrame:
+    """Distinct customers per parsed day (the NULL day is one group), as a DOUBLE estimate.
+
+    The estimate must stay within 5% of the true count on every day,
+    including days with a handful of customers, where a sketch's error of
+    one customer already exceeds 5%.  So the count is exact: (day,
+    customer) pairs are de-duplicated with a map-side partial aggregation
+    first - a customer holding many rows sends one pair per task - and then
+    counted per day.  Nothing is collected per group.
+    """
+    pairs = transactions.select(
+        parse_day(F.col("date")).alias("transaction_date"), "customer_id"
+    ).distinct()
+    return pairs.groupBy("transaction_date").agg(
+        F.count("customer_id").cast("double").alias("customers_estimate")
     )
 
 
