@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the named queries return, over views named after the tables.
 
-Each constant is the reference answer of the query of the same name
+Each constant is the expected answer of the query of the same name
 (with ``_SQL`` appended); the tests run it in DuckDB and compare it with
 the Spark result.  Shared pieces are written once: the strict day parse,
 the enriched transactions and the curated daily totals.

@@ -99,6 +99,8 @@ def test_read_landing_folder_numbers_lines_in_nested_files(spark):
         f.write('{"a":1}\n\n{"a":3}\n')
     with open(f"{root}/raw/2024/01/batch_b/y.json", "w") as f:
         f.write('{"a":1}\n   ')
+    with open(f"{root}/raw/2024/01/z.json", "w") as f:
+        f.write('{"a":1}\n\n')
     got = sorted((r.file_path, r.line_number, r.line) for r in landing.read_landing_folder(spark, f"{root}/raw").collect())
     assert got == [
         ("raw/2024/01/batch_b/y.json", 1, '{"a":1}'),
@@ -106,6 +108,8 @@ def test_read_landing_folder_numbers_lines_in_nested_files(spark):
         ("raw/2024/01/x.json", 1, '{"a":1}'),
         ("raw/2024/01/x.json", 2, ""),
         ("raw/2024/01/x.json", 3, '{"a":3}'),
+        ("raw/2024/01/z.json", 1, '{"a":1}'),
+        ("raw/2024/01/z.json", 2, ""),
     ]
 
 
