@@ -7,6 +7,7 @@ Each call writes under the session's checkpoint folder (see
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,13 +25,21 @@ BACKFILL_RANGE = (dt.date(2024, 3, 1), dt.date(2024, 3, 31))
 
 
 def daily_category_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh of the landing lines into a day-partitioned curated folder."""
+    """Full refresh of the landing lines into a day-partitioned curated folder.
+
+    The dimension is named as a table (a session view over the stored
+    categories); the counts and first rows are printed as the job's log.
+    """
+    view = f"dim_category_{uuid.uuid4().hex[:8]}"
+    tables.categories(spark, data_dir).createOrReplaceTempView(view)
     settings = RefreshSettings(
         raw=tables.landing_lines(spark, data_dir),
         curated_path=scratch_path(spark, "curated"),
-        dimension=tables.categories(spark, data_dir),
+        dimension=view,
     )
-    return refresh.run_daily_refresh(spark, settings).curated
+    report = refresh.run_daily_refresh(spark, settings)
+    print(report.summary())
+    return report.curated
 
 
 def refresh_with_fetched_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
