@@ -11,11 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 MONEY_DECIMAL = "decimal(38,10)"
 
 
-def money_sum(c: Column | str) -> Column:
-    """Order-independent sum of a money column; NULLs skipped, NULL when all are NULL."""
+def money_sum(c: Column | str, over: WindowSpec | None = None) -> Column:
+    """Order-independent sum of a money column; NULLs skipped, NULL when all are NULL.
+
+    With ``over`` the sum is taken over that window instead of a group.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(MONEY_DECIMAL)).cast("double")
+    total = F.sum(col.cast(MONEY_DECIMAL))
+    if over is not None:
+        total = total.over(over)
+    return total.cast("double")

@@ -182,6 +182,26 @@ CATEGORY_SEED_TABLE_SQL = "SELECT id::INT AS id, name, description FROM category
 DELETE_CATEGORIES_BY_IDS_SQL = """
 SELECT * FROM categories WHERE id IS NULL OR id NOT IN (1,2,3,4,5,6,7,8,9,10,11,12,13,14,15,16,17,18,19,20)"""
 
+CATEGORY_SALES_SHARE_SQL = f"""WITH {CURATED_CTE},
+by_name AS (
+  SELECT transaction_date, category_name, {MONEY_SUM.format(c='total_amount')} AS sales FROM curated GROUP BY 1, 2
+),
+with_total AS (
+  SELECT *, (sum(CAST(sales AS DECIMAL(38,10))) OVER (PARTITION BY transaction_date))::DOUBLE AS day_total FROM by_name
+)
+SELECT transaction_date, category_name, sales, day_total,
+       CASE WHEN day_total = 0 THEN NULL ELSE sales / day_total END AS share
+FROM with_total"""
+
+CUSTOMER_SPEND_BY_NORMAL_ID_SQL = f"""
+WITH stored AS (
+  SELECT customer_id, {MONEY_SUM.format(c='amount')} AS spend, count(*) AS n
+  FROM transactions WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT upper(regexp_replace(customer_id, '^\\s+|\\s+$', '', 'g')) AS normal_id,
+       {MONEY_SUM.format(c='spend')} AS total_amount, sum(n)::BIGINT AS transactions, count(*)::BIGINT AS forms
+FROM stored GROUP BY 1 ORDER BY total_amount DESC NULLS LAST, normal_id ASC LIMIT 10"""
+
 FETCH_DIMENSION_JDBC_SQL = "SELECT id, name, description FROM categories"
 
 # Landing lines typed with the fixed raw schema: one row per distinct non-blank

@@ -81,3 +81,8 @@ def category_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the largest total spend."""
     return stats.top_customers_by_spend(tables.transactions(spark, data_dir), 10)
+
+
+def customer_spend_by_normal_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest spenders after folding case and blank variants of customer ids."""
+    return stats.customer_spend_by_normal_id(tables.transactions(spark, data_dir), 10)

@@ -96,3 +96,8 @@ def avg_transaction_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 def report_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grand totals of the category, month and day reports side by side."""
     return reports.report_total_reconciliation(curated(spark, data_dir))
+
+
+def category_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category name's share of its day's total sales."""
+    return reports.category_sales_share(curated(spark, data_dir))

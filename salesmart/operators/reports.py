@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start
@@ -141,3 +141,25 @@ def report_total_reconciliation(curated: DataFrame) -> DataFrame:
         total("by_day").alias("by_day"),
         F.sum(F.when(F.col("measure") == "curated_total", F.col("count"))).alias("curated_count"),
     )
+
+
+def category_sales_share(curated: DataFrame) -> DataFrame:
+    """Each category name's sales and share of its day's total sales.
+
+    One row per (transaction_date, category_name); the NULL day is one day.
+    ``share`` is NULL when the day's total is zero or NULL.  The day total
+    is a window over the day, so each day's rows (at most one per category)
+    meet in one task and no per-day totals are joined back.
+    """
+    by_name = curated.groupBy("transaction_date", "category_name").agg(
+        money_sum("total_amount").alias("sales")
+    )
+    day = Window.partitionBy("transaction_date")
+    day_total = money_sum("sales", over=day)
+    return by_name.select(
+        "transaction_date",
+        "category_name",
+        "sales",
+        day_total.alias("day_total"),
+        F.try_divide(F.col("sales"), day_total).alias("share"),
+    )

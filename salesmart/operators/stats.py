@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import parse_day
 from salesmart.functions.money import money_sum
+from salesmart.functions.text import upper_form
 
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
@@ -83,3 +84,27 @@ def top_customers_by_spend(transactions: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(F.col("total_amount").desc_nulls_last(), F.col("customer_id").asc())
         .limit(k)
     )
+
+
+def customer_spend_by_normal_id(transactions: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the largest spend after folding case and blank variants of the id.
+
+    Rows are totalled per stored id first (a partial aggregation, so a hot
+    customer sends one row per task), then per normal form.  ``forms`` is
+    the number of distinct stored ids folded together.
+    """
+    stored = (
+        transactions.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(money_sum("amount").alias("spend"), F.count(F.lit(1)).alias("rows"))
+    )
+    return (
+        stored.groupBy(upper_form("customer_id").alias("normal_id"))
+        .agg(
+            money_sum("spend").alias("total_amount"),
+            F.sum("rows").alias("transactions"),
+            F.count(F.lit(1)).alias("forms"),
+        )
+        .orderBy(F.col("total_amount").desc_nulls_last(), F.col("normal_id").asc())
+        .limit(k)
+    )
