@@ -113,6 +113,24 @@ def test_read_landing_folder_numbers_lines_in_nested_files(spark):
     ]
 
 
+def test_line_numbers_hold_when_files_are_split_across_tasks(spark):
+    root = tempfile.mkdtemp(prefix="landing-split-")
+    os.makedirs(f"{root}/raw/2024/02")
+    # A file of many short lines, read in splits of a few hundred bytes.
+    lines = [("" if i % 7 == 0 else f'{{"n":{i}}}') for i in range(1, 400)]
+    with open(f"{root}/raw/2024/02/big.json", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        got = landing.read_landing_folder(spark, f"{root}/raw")
+        assert got.rdd.getNumPartitions() > 1
+        rows = sorted((r.line_number, r.line) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert rows == [(i, line) for i, line in enumerate(lines, start=1)]
+
+
 def test_refresh_settings_are_required(spark, lines, dim):
     with pytest.raises(ValueError, match="curated_path"):
         refresh.run_daily_refresh(spark, refresh.RefreshSettings(lines, "", dim))
