@@ -15,6 +15,7 @@ D = dt.date
 
 @pytest.fixture()
 def edge(spark):
+    # Categories and transactions made up for the test, with odd rows on purpose.
     dim = spark.createDataFrame(
         [(1, "Alpha", None), (2, "Beta", None), (3, "Beta", None), (4, "Unused", None)], SEED
     )
