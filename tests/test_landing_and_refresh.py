@@ -131,6 +131,25 @@ def test_line_numbers_hold_when_files_are_split_across_tasks(spark):
     assert rows == [(i, line) for i, line in enumerate(lines, start=1)]
 
 
+def test_scan_folder_equals_scan_of_the_same_lines(spark, lines):
+    root = tempfile.mkdtemp(prefix="landing-scan-")
+    distinct = sorted({(p, n, line) for p, n, _, line in LINES})
+    for path in {p for p, _, _ in distinct}:
+        os.makedirs(os.path.dirname(f"{root}/{path}"), exist_ok=True)
+        with open(f"{root}/{path}", "w", encoding="utf-8") as f:
+            f.write("\n".join(line for p, _, line in distinct if p == path) + "\n")
+    from_files = sorted(tuple(r) for r in landing.scan_folder(spark, f"{root}/raw").collect())
+    from_table = sorted(tuple(r) for r in landing.scan(lines).collect())
+    assert from_files == from_table
+
+
+def test_refresh_twice_on_the_same_input_changes_nothing(spark, lines, dim):
+    path = scratch_path(spark, "twice-test")
+    first = sorted(tuple(r) for r in refresh.run_daily_refresh(spark, refresh.RefreshSettings(lines, path, dim)).curated.collect())
+    second = sorted(tuple(r) for r in refresh.run_daily_refresh(spark, refresh.RefreshSettings(lines, path, dim)).curated.collect())
+    assert first == second and first
+
+
 def test_refresh_settings_are_required(spark, lines, dim):
     with pytest.raises(ValueError, match="curated_path"):
         refresh.run_daily_refresh(spark, refresh.RefreshSettings(lines, "", dim))
