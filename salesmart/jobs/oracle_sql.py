@@ -193,6 +193,18 @@ SELECT transaction_date, category_name, sales, day_total,
        CASE WHEN day_total = 0 THEN NULL ELSE sales / day_total END AS share
 FROM with_total"""
 
+MONTHLY_CATEGORY_GROWTH_SQL = f"""WITH {CURATED_CTE},
+monthly AS (
+  SELECT date_trunc('month', transaction_date)::DATE AS month, category_name,
+         {MONEY_SUM.format(c='total_amount')} AS monthly_sales
+  FROM curated WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT m.month, m.category_name, m.monthly_sales, p.monthly_sales AS previous_sales,
+       m.monthly_sales - p.monthly_sales AS change,
+       CASE WHEN p.monthly_sales = 0 THEN NULL ELSE (m.monthly_sales - p.monthly_sales) / p.monthly_sales END AS growth
+FROM monthly m LEFT JOIN monthly p
+  ON p.category_name IS NOT DISTINCT FROM m.category_name AND p.month = (m.month - INTERVAL 1 MONTH)::DATE"""
+
 CUSTOMER_SPEND_BY_NORMAL_ID_SQL = f"""
 WITH stored AS (
   SELECT customer_id, {MONEY_SUM.format(c='amount')} AS spend, count(*) AS n

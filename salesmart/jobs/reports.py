@@ -101,3 +101,8 @@ def report_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def category_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category name's share of its day's total sales."""
     return reports.category_sales_share(curated(spark, data_dir))
+
+
+def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of each category name's sales."""
+    return reports.monthly_category_growth(curated(spark, data_dir))

@@ -163,3 +163,38 @@ def category_sales_share(curated: DataFrame) -> DataFrame:
         day_total.alias("day_total"),
         F.try_divide(F.col("sales"), day_total).alias("share"),
     )
+
+
+def monthly_category_growth(curated: DataFrame) -> DataFrame:
+    """Month-over-month change of each category name's sales over dated months.
+
+    ``previous_sales`` is the same name's sales in the calendar month just
+    before (NULL when that month has no sales row), ``change`` the
+    difference and ``growth`` the change relative to the previous month
+    (NULL when that is zero or NULL).  A name's months meet in one window
+    partition, one row per month, so no task holds more than a name's months.
+    """
+    monthly = (
+        curated.where(F.col("transaction_date").isNotNull())
+        .groupBy(month_start("transaction_date").alias("month"), "category_name")
+        .agg(money_sum("total_amount").alias("monthly_sales"))
+    )
+    by_name = Window.partitionBy("category_name").orderBy("month")
+    prev_month = F.lag("month").over(by_name)
+    prev_sales = F.lag("monthly_sales").over(by_name)
+    adjacent = prev_month == F.add_months(F.col("month"), -1)
+    with_prev = monthly.select(
+        "month",
+        "category_name",
+        "monthly_sales",
+        F.when(adjacent, prev_sales).alias("previous_sales"),
+    )
+    change = F.col("monthly_sales") - F.col("previous_sales")
+    return with_prev.select(
+        "month",
+        "category_name",
+        "monthly_sales",
+        "previous_sales",
+        change.alias("change"),
+        F.try_divide(change, F.col("previous_sales")).alias("growth"),
+    )

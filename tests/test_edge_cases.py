@@ -105,3 +105,25 @@ def test_money_sums_do_not_depend_on_row_order(spark):
     ra = a.groupBy("k").agg(money_sum("amount").alias("s")).collect()[0].s
     rb = b.groupBy("k").agg(money_sum("amount").alias("s")).collect()[0].s
     assert ra == rb == 2.0
+
+
+def test_growth_compares_with_the_calendar_month_before(spark):
+    curated = spark.createDataFrame(
+        [
+            (D(2024, 1, 3), 1, "a", 10.0, 1),
+            (D(2024, 2, 3), 1, "a", 15.0, 1),
+            (D(2024, 4, 3), 1, "a", 5.0, 1),
+            (D(2024, 2, 9), 2, None, 0.0, 1),
+            (D(2024, 3, 9), 2, None, 4.0, 1),
+            (None, 1, "a", 99.0, 1),
+        ],
+        "transaction_date date, category_id int, category_name string, total_amount double, transaction_count bigint",
+    )
+    got = {(r.month, r.category_name): tuple(r)[2:] for r in reports.monthly_category_growth(curated).collect()}
+    assert got == {
+        (D(2024, 1, 1), "a"): (10.0, None, None, None),
+        (D(2024, 2, 1), "a"): (15.0, 10.0, 5.0, 0.5),
+        (D(2024, 4, 1), "a"): (5.0, None, None, None),
+        (D(2024, 2, 1), None): (0.0, None, None, None),
+        (D(2024, 3, 1), None): (4.0, 0.0, 4.0, None),
+    }

@@ -72,6 +72,7 @@ CASES = {
     ),
     "dimension_drift_report": (warehouse.dimension_drift_report, sql.DIMENSION_DRIFT_REPORT_SQL, False),
     "category_sales_share": (reports.category_sales_share, sql.CATEGORY_SALES_SHARE_SQL, False),
+    "monthly_category_growth": (reports.monthly_category_growth, sql.MONTHLY_CATEGORY_GROWTH_SQL, False),
     "customer_spend_by_normal_id": (
         quality.customer_spend_by_normal_id,
         sql.CUSTOMER_SPEND_BY_NORMAL_ID_SQL,
