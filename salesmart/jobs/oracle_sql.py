@@ -205,6 +205,11 @@ SELECT m.month, m.category_name, m.monthly_sales, p.monthly_sales AS previous_sa
 FROM monthly m LEFT JOIN monthly p
   ON p.category_name IS NOT DISTINCT FROM m.category_name AND p.month = (m.month - INTERVAL 1 MONTH)::DATE"""
 
+# The per-day customer count is exact, so it meets any relative error bound.
+APPROX_DISTINCT_CUSTOMERS_BY_DAY_SQL = f"""
+SELECT {DAY_SQL.format(c='date')} AS transaction_date, count(DISTINCT customer_id)::DOUBLE AS customers_estimate
+FROM transactions GROUP BY 1"""
+
 CUSTOMER_SPEND_BY_NORMAL_ID_SQL = f"""
 WITH stored AS (
   SELECT customer_id, {MONEY_SUM.format(c='amount')} AS spend, count(*) AS n

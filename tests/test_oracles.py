@@ -72,6 +72,11 @@ CASES = {
     ),
     "dimension_drift_report": (warehouse.dimension_drift_report, sql.DIMENSION_DRIFT_REPORT_SQL, False),
     "category_sales_share": (reports.category_sales_share, sql.CATEGORY_SALES_SHARE_SQL, False),
+    "approx_distinct_customers_by_day": (
+        quality.approx_distinct_customers_by_day,
+        sql.APPROX_DISTINCT_CUSTOMERS_BY_DAY_SQL,
+        False,
+    ),
     "monthly_category_growth": (reports.monthly_category_growth, sql.MONTHLY_CATEGORY_GROWTH_SQL, False),
     "customer_spend_by_normal_id": (
         quality.customer_spend_by_normal_id,
