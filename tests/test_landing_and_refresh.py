@@ -78,6 +78,17 @@ def test_quarantine_reasons(lines):
     }
 
 
+def test_loaded_and_quarantined_lines_split_the_scan(spark, lines):
+    root = scratch_path(spark, "split-test")
+    bad = refresh.split_landing(spark, lines, f"{root}/loaded", f"{root}/quarantine")
+    good = spark.read.parquet(f"{root}/loaded")
+    keys = lambda df: {(r.file_path, r.line_number) for r in df.collect()}
+    scanned = landing.scan(lines)
+    assert keys(good) | keys(bad) == keys(scanned)
+    assert not keys(good) & keys(bad)
+    assert good.where("corrupt").count() == 0
+
+
 def test_inventory_counts_add_up(lines):
     got = {r.file_path: r for r in landing.file_inventory(lines).collect()}
     a = got["raw/2024/01/a.json"]
