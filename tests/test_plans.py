@@ -57,3 +57,31 @@ def test_checkpoint_folder_comes_from_the_session(spark):
 def test_daily_trend_uses_start_date(spark, small_dir):
     days = [r.transaction_date for r in reports.daily_sales_trend(spark, small_dir).collect()]
     assert days == sorted(days) and min(days) >= dt.date(2024, 1, 1)
+
+
+def test_catalog_table_follows_refreshes_that_add_and_remove_days(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from salesmart.plans import catalog
+
+    path = scratch_path(spark, "catalog-test")
+    curated = reports.daily_category_totals(spark, small_dir)
+    write_curated(curated, path)
+    ns = "salesmart_catalog_test"
+    catalog.ensure_namespace(spark, ns, scratch_path(spark, "ns"))
+    view = catalog.register_curated_table(spark, ns, "curated_days", path)
+    before = spark.sql(f"SELECT DISTINCT transaction_date FROM {view}").count()
+    write_curated(curated.where(F.col("transaction_date") < dt.date(2024, 7, 1)), path)
+    view = catalog.register_curated_table(spark, ns, "curated_days", path)
+    after = {r.transaction_date for r in spark.sql(f"SELECT DISTINCT transaction_date FROM {view}").collect()}
+    assert before > len(after) > 0
+    assert max(after) < dt.date(2024, 7, 1) and min(after) >= dt.date(2024, 1, 1)
+
+
+def test_jdbc_table_names_must_be_plain_identifiers(spark):
+    import pytest
+
+    from salesmart.sources import jdbc
+
+    with pytest.raises(ValueError):
+        jdbc.fetch_dimension(spark, "jdbc:derby:memory:unused", "categories; DROP TABLE categories")
