@@ -88,3 +88,36 @@ def test_identifiers_are_checked():
         catalog.identifier("dim; DROP TABLE x")
     with pytest.raises(ValueError):
         catalog.identifier("my-db")
+
+
+def test_lengths_count_characters_not_bytes(spark):
+    # Dimension rows made up for the test: two-byte letters at the length limits.
+    rows = [
+        (1, "é" * 100, "d" * 255, None),
+        (2, "é" * 101, "ü" * 256, None),
+        (3, None, None, None),
+        (3, "x", None, None),
+    ]
+    dim = spark.createDataFrame(rows, "id int, name string, description string, created_at timestamp")
+    got = {r.rule: r.violations for r in dimension.check_constraints(dim).collect()}
+    assert got == {"duplicate_id": 1, "null_name": 1, "name_too_long": 1, "description_too_long": 1}
+
+
+def test_drift_statuses(spark):
+    # Fetched and stored rows made up for the test.
+    schema = "id int, name string, description string"
+    fetched = spark.createDataFrame(
+        [(1, "A", None), (2, "B", "x"), (3, "C", None), (3, "C2", None), (5, None, None)], schema
+    )
+    stored = spark.createDataFrame(
+        [(1, "A", None), (1, "A", None), (2, "B", "y"), (3, "C", None), (3, "C2", None), (4, "D", None)],
+        schema,
+    )
+    got = {r.id: (r.status, r.fetched_names, r.stored_names) for r in dimension.drift(fetched, stored).collect()}
+    assert got == {
+        1: ("same", ["A"], ["A"]),
+        2: ("changed", ["B"], ["B"]),
+        3: ("same", ["C", "C2"], ["C", "C2"]),
+        4: ("removed", [], ["D"]),
+        5: ("added", [], []),
+    }
