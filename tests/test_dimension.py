@@ -121,3 +121,11 @@ def test_drift_statuses(spark):
         4: ("removed", [], ["D"]),
         5: ("added", [], []),
     }
+
+
+def test_name_variants_fold_unicode_blanks_and_case(spark):
+    # Category names made up for the test, one padded with a no-break space.
+    rows = [(1, "Audio", None, None), (2, "Audio ", None, None), (3, " audio", None, None), (4, "Video", None, None)]
+    dim = spark.createDataFrame(rows, "id int, name string, description string, created_at timestamp")
+    got = [tuple(r) for r in dimension.name_variants(dim).collect()]
+    assert got == [("audio", [" audio", "Audio", "Audio "], [1, 2, 3])]
