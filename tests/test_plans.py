@@ -85,3 +85,19 @@ def test_jdbc_table_names_must_be_plain_identifiers(spark):
 
     with pytest.raises(ValueError):
         jdbc.fetch_dimension(spark, "jdbc:derby:memory:unused", "categories; DROP TABLE categories")
+
+
+def test_dimension_over_the_bound_is_joined_by_shuffle(spark, small_dir):
+    from salesmart.operators import enrich
+    from salesmart.sources import tables
+
+    tx, dim = tables.transactions(spark, small_dir), tables.categories(spark, small_dir)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        over = plan(enrich.enrich(tx, dim, broadcast_rows=5))
+        under = plan(enrich.enrich(tx, dim, broadcast_rows=1000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in over and "BroadcastHashJoin" not in over
+    assert "BroadcastHashJoin" in under
