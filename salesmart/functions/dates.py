@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted day text shape: four digits, dash, two digits, dash, two digits.
-DAY_TEXT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_TEXT_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -4,7 +4,8 @@ Double addition depends on the order rows arrive in, which changes with
 partitioning, so equal true totals (for example two names sharing one
 id) could compare unequal and flip a sort.  Sums are taken over
 DECIMAL(38, 10) instead - exact for amounts with up to ten decimals and
-independent of row order - and returned as DOUBLE.
+independent of row order - and returned as DOUBLE.  Amounts too large for
+that, infinities and NaN are summed as doubles and added.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 MONEY_DECIMAL = "decimal(38,10)"
+# Below this, ten thousand million amounts still add up within the decimal's range.
+EXACT_BELOW = 1e18
 
 
 def money_sum(c: Column | str, over: WindowSpec | None = None) -> Column:
@@ -22,7 +25,10 @@ def money_sum(c: Column | str, over: WindowSpec | None = None) -> Column:
     With ``over`` the sum is taken over that window instead of a group.
     """
     col = F.col(c) if isinstance(c, str) else c
-    total = F.sum(col.cast(MONEY_DECIMAL))
+    in_range = F.abs(col) < F.lit(EXACT_BELOW)
+    exact = F.sum(F.when(in_range, col.try_cast(MONEY_DECIMAL)))
+    rest = F.sum(F.when(~in_range, col.cast("double")))
     if over is not None:
-        total = total.over(over)
-    return total.cast("double")
+        exact, rest = exact.over(over), rest.over(over)
+    exact = exact.cast("double")
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators.curate import daily_category_totals
+from salesmart.operators.curate import totals_by_category
 from salesmart.operators.enrich import enrich
 from salesmart.sources import tables
 
@@ -16,4 +16,4 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated daily totals built from transactions and the stored dimension."""
-    return daily_category_totals(enriched(spark, data_dir))
+    return totals_by_category(tables.transactions(spark, data_dir), tables.categories(spark, data_dir))

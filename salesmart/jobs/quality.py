@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.jobs.common import curated, enriched
 from salesmart.operators import enrich, filters, quality, stats
@@ -86,3 +87,9 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_spend_by_normal_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest spenders after folding case and blank variants of customer ids."""
     return stats.customer_spend_by_normal_id(tables.transactions(spark, data_dir), 10)
+
+
+def sketched_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers per day as whole numbers, from mergeable sketches."""
+    estimated = stats.approx_distinct_customers_by_day(tables.transactions(spark, data_dir))
+    return estimated.withColumn("customers_estimate", F.round("customers_estimate").cast("bigint"))

@@ -12,9 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.jobs.common import curated
+from salesmart.operators import reports
 from salesmart.plans import refresh
 from salesmart.plans.refresh import RefreshSettings
-from salesmart.plans.sinks import write_curated
+from salesmart.plans.sinks import export_csv, write_curated
 from salesmart.session import scratch_path
 from salesmart.sources import curated as curated_source
 from salesmart.sources import result_pages, tables
@@ -111,3 +112,16 @@ def raw_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.split_landing(
         spark, tables.landing_lines(spark, data_dir), f"{root}/loaded", f"{root}/quarantine"
     )
+
+
+def stored_curated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four sales reports, all read from the curated table that one refresh stored.
+
+    Each report is also exported as a CSV file of its own.
+    """
+    stored = daily_category_refresh(spark, data_dir)
+    exports = scratch_path(spark, "reports")
+    named = reports.all_reports(stored)
+    for name, report in named.items():
+        export_csv(report, f"{exports}/{name}")
+    return reports.as_one_table(named)

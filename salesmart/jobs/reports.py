@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.jobs.common import curated, enriched
 from salesmart.operators import curate, reports
 from salesmart.schemas import CURATED_COLUMNS
+from salesmart.session import checkpoint_root
 
 START_2024 = dt.date(2024, 1, 1)
 
@@ -95,7 +96,8 @@ def avg_transaction_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 def report_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grand totals of the category, month and day reports side by side."""
-    return reports.report_total_reconciliation(curated(spark, data_dir))
+    checkpoint_root(spark)
+    return reports.report_total_reconciliation(curated(spark, data_dir).checkpoint())
 
 
 def category_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import parse_day
 from salesmart.functions.money import money_sum
+from salesmart.operators.enrich import sized_lookup
 from salesmart.schemas import CURATED_COLUMNS
 
 # The catalog table's fixed daily window.
@@ -32,6 +34,21 @@ def daily_category_totals(enriched: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_category(transactions: DataFrame, dim: DataFrame, dim_rows: int | None = None) -> DataFrame:
+    """Curated rows straight from raw transactions.
+
+    Transactions are totalled per day and category id before the join, so the
+    join handles daily totals and a popular category never gathers in one task.
+    """
+    by_id = transactions.where(F.col("category_id").isNotNull()).groupBy(
+        parse_day("date").alias("transaction_date"), "category_id"
+    ).agg(money_sum("amount").alias("amount"), F.count("transaction_id").alias("transactions"))
+    named = by_id.join(sized_lookup(dim, dim_rows), F.col("category_id") == F.col("_dim_id"))
+    return named.groupBy("transaction_date", "category_id", "category_name").agg(
+        money_sum("amount").alias("total_amount"), F.sum("transactions").alias("transaction_count")
+    )
+
+
 def with_avg_amount(curated: DataFrame) -> DataFrame:
     """Add ``avg_amount`` = total / count, NULL (never an error) for a zero count."""
     return curated.withColumn(

@@ -36,6 +36,16 @@ def dimension_lookup(dim: DataFrame) -> DataFrame:
     )
 
 
+def sized_lookup(
+    dim: DataFrame, dim_rows: int | None = None, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """The join's dimension side, broadcast if it has at most ``broadcast_rows`` rows."""
+    lookup = dimension_lookup(dim)
+    if dim_rows is None:
+        return broadcast_if_small(lookup, broadcast_rows)
+    return F.broadcast(lookup) if dim_rows <= broadcast_rows else lookup
+
+
 def enrich(
     transactions: DataFrame,
     dim: DataFrame,
@@ -50,11 +60,7 @@ def enrich(
     caller that already counted the dimension passes ``dim_rows`` so the
     size check needs no second count.
     """
-    lookup = dimension_lookup(dim)
-    if dim_rows is None:
-        lookup = broadcast_if_small(lookup, broadcast_rows)
-    elif dim_rows <= broadcast_rows:
-        lookup = F.broadcast(lookup)
+    lookup = sized_lookup(dim, dim_rows, broadcast_rows)
     joined = transactions.join(lookup, transactions["category_id"] == lookup["_dim_id"], "inner")
     return joined.select(
         "transaction_id",

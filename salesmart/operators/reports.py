@@ -198,3 +198,38 @@ def monthly_category_growth(curated: DataFrame) -> DataFrame:
         change.alias("change"),
         F.try_divide(change, F.col("previous_sales")).alias("growth"),
     )
+
+
+def all_reports(curated: DataFrame) -> dict[str, DataFrame]:
+    """The four sales reports by name, for one run over one curated table."""
+    return {
+        "sales_by_category": sales_by_category(curated),
+        "daily_sales_trend": daily_sales_trend(curated),
+        "monthly_category_sales": monthly_category_sales(curated),
+        "avg_transaction_by_category": avg_transaction_by_category(curated),
+    }
+
+
+def as_one_table(named: dict[str, DataFrame]) -> DataFrame:
+    """Rows of several reports under common columns; what a report lacks is NULL.
+
+    ``report`` names a row's report, ``period`` is its day or month.
+    """
+    common = {
+        "period": ("date", ["transaction_date", "month"]),
+        "category_name": ("string", ["category_name"]),
+        "sales": ("double", ["total_sales", "daily_total", "monthly_sales"]),
+        "transactions": ("bigint", ["total_transactions", "daily_transactions"]),
+        "avg_transaction": ("double", ["avg_transaction"]),
+    }
+    parts = []
+    for name, report in named.items():
+        columns = [F.lit(name).alias("report")]
+        for target, (kind, sources) in common.items():
+            found = next((F.col(c) for c in sources if c in report.columns), F.lit(None))
+            columns.append(found.cast(kind).alias(target))
+        parts.append(report.select(*columns))
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part)
+    return table

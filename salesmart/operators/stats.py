@@ -26,21 +26,19 @@ def distinct_customers_by_category(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("category_name").agg(F.count_distinct("customer_id").alias("customers"))
 
 
+# Binary logarithm of the sketch's size: a relative error of about 0.8%.
+SKETCH_BITS = 14
+
+
 def approx_distinct_customers_by_day(transactions: DataFrame) -> DataFrame:
     """Distinct customers per parsed day (the NULL day is one group), as a DOUBLE estimate.
 
-    The estimate must stay within 5% of the true count on every day,
-    including days with a handful of customers, where a sketch's error of
-    one customer already exceeds 5%.  So the count is exact: (day,
-    customer) pairs are de-duplicated with a map-side partial aggregation
-    first - a customer holding many rows sends one pair per task - and then
-    counted per day.  Nothing is collected per group.
+    Each task sends one HyperLogLog sketch per day instead of its (day, customer)
+    pairs; counts are exact for days with few customers.
     """
-    pairs = transactions.select(
-        parse_day(F.col("date")).alias("transaction_date"), "customer_id"
-    ).distinct()
-    return pairs.groupBy("transaction_date").agg(
-        F.count("customer_id").cast("double").alias("customers_estimate")
+    sketch = F.hll_sketch_agg("customer_id", F.lit(SKETCH_BITS))
+    return transactions.groupBy(parse_day("date").alias("transaction_date")).agg(
+        F.hll_sketch_estimate(sketch).cast("double").alias("customers_estimate")
     )
 
 

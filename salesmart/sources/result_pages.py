@@ -100,7 +100,7 @@ def completeness(pages: DataFrame) -> DataFrame:
         "started_at",
         "page_number",
         "next_token",
-        F.coalesce(F.size("parsed.Records"), F.lit(0)).alias("records"),
+        F.coalesce(F.array_size("parsed.Records"), F.lit(0)).alias("records"),
         F.col("parsed.TotalNumRows").alias("total_rows"),
     )
     per_statement = p.groupBy("statement_id").agg(

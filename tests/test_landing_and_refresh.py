@@ -218,7 +218,7 @@ def test_late_restatement_matches_two_refreshes(spark, lines, dim):
 
 def test_csv_export_round_trips_awkward_names(spark):
     # Names made up for the test: NULL, empty, blanks, comma, quote, newline, non-ASCII.
-    names = [None, "", "  padded ", "a,b", 'say "hi"', "two\nlines", "Café & Bäckerei", "\\N?"]
+    names = [None, "", "  padded ", "a,b", 'say "hi"', "two\nlines", "Café & Bäckerei", "\\N?", "\\N"]
     curated = spark.createDataFrame(
         [(dt.date(2024, 1, i + 1), i, n, float(i), i) for i, n in enumerate(names)],
         "transaction_date date, category_id int, category_name string, total_amount double, transaction_count bigint",
