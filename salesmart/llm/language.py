@@ -21,6 +21,8 @@ from salesmart.llm.words import LetterGroups, numbered_words
 
 #: Hash buckets and size of the embeddings; lengths of the letter groups in bytes.
 BUCKETS, WIDTH, GROUPS = 1 << 15, 16, (2, 3, 4)
+#: Text scored at once: every distinct word's letter groups are held with a share for each language.
+SCORED_BYTES = 2 << 20
 #: Training sample: about so many excerpts per language, of so many characters, and most languages.
 SAMPLE_ROWS, SAMPLE_CHARS, MAX_LANGUAGES = 1500, 400, 500
 #: Share of rightly recognised calibration excerpts that rejection may cost.
@@ -165,7 +167,7 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SCORED_BYTES):
             known = batch.column("_lettered").to_numpy(zero_copy_only=False).astype(bool)
             if model is None:
                 known = np.zeros(len(known), dtype=bool)

@@ -11,8 +11,8 @@ import numpy as np
 
 
 def _words(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on as one big-endian number (zeros after the end)."""
-    words = data.astype(np.uint64)
+    """The eight bytes from each position on, the end included, as one big-endian number."""
+    words = np.r_[data, np.uint8(0)].astype(np.uint64)
     for size in (1, 2, 4):
         after = np.zeros_like(words)
         after[:-size] = words[size:]

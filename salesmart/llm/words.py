@@ -37,8 +37,9 @@ class LetterGroups:
         """Bucket of the group starting at each byte; ``buckets`` where none fits in the word."""
         hashed = np.full(len(self.data), size, dtype=np.uint64)
         for k in range(size):
-            hashed[: len(self.data) - k] *= np.uint64(0x100000001B3)
-            hashed[: len(self.data) - k] ^= self.data[k:]
+            begun = hashed[: max(0, len(self.data) - k)]
+            begun *= np.uint64(0x100000001B3)
+            begun ^= self.data[k:]
         hashed *= np.uint64(0x9E3779B97F4A7C15)
         found = ((hashed >> np.uint64(32)) % np.uint64(self.buckets)).astype(np.int32)
         found[np.arange(len(found)) + size > self.ends] = self.buckets
