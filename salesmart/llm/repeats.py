@@ -31,7 +31,7 @@ SEARCH_BYTES = 2 << 20
 #: Block bytes put into one suffix order, and most different blocks of an anchor that are.
 ORDER_BYTES, ORDER_BLOCKS = 1 << 20, 5_000
 
-_BLOCK_SCHEMA = "id long, start long, passages long, anchor long, block long"
+_BLOCK_SCHEMA = "id long, start long, passages long, anchor long, block long, known boolean"
 _RANGE_SCHEMA = "id long, start long, passages long"
 
 
@@ -85,7 +85,12 @@ def anchored_blocks(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np
 
 
 def _blocks(texts: DataFrame, length: int) -> DataFrame:
-    """Blocks of all texts; a task leaves out texts whose content it has seen before."""
+    """Blocks of all texts; a task leaves out texts whose content it has seen before.
+
+    Blocks that recur within one search are ``known`` repeats.  All but the first
+    of them get a key of their own instead of their anchor, so that a line that
+    many texts hold does not gather in one task.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -113,10 +118,17 @@ def _blocks(texts: DataFrame, length: int) -> DataFrame:
                     np.uint64, len(place),
                 )
                 begin = np.array(starts[some], np.int64)[text] + place - np.r_[0, ends][text]
-                columns = (np.array(ids[some], np.int64)[text], begin, passages, anchor, digests.view(np.int64))
+                digests = digests.view(np.int64)
+                order = np.lexsort((digests, anchor))
+                again = (np.diff(anchor[order]) == 0) & (np.diff(digests[order]) == 0)
+                known = np.zeros(len(order), dtype=bool)
+                known[order[1:][again]] = known[order[:-1][again]] = True
+                owner, later = np.array(ids[some], np.int64)[text], order[1:][again]
+                anchor[later] = [hash(key) for key in zip(owner[later].tolist(), begin[later].tolist(), strict=True)]
+                columns = (owner, begin, passages, anchor, digests, known)
                 yield pa.record_batch(list(map(pa.array, columns)), names=names)
 
-    names = ["id", "start", "passages", "anchor", "block"]
+    names = ["id", "start", "passages", "anchor", "block", "known"]
     return texts.select("id", "text").mapInArrow(work, _BLOCK_SCHEMA)
 
 
@@ -203,7 +215,7 @@ def repeated_passages(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     blocks = _blocks(texts, length).withColumns(
         {"before": F.lag("block").over(by_block), "after": F.lead("block").over(by_block)}
     )
-    lone = ~F.coalesce(F.col("block") == F.col("before"), F.lit(False)) & ~F.coalesce(
+    lone = ~F.col("known") & ~F.coalesce(F.col("block") == F.col("before"), F.lit(False)) & ~F.coalesce(
         F.col("block") == F.col("after"), F.lit(False)
     )
     first = F.col("before").isNull() | (F.col("before") != F.col("block"))
