@@ -108,10 +108,7 @@ def late_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that cannot be loaded cleanly, written apart from the loaded rows."""
-    root = scratch_path(spark, "landing")
-    return refresh.split_landing(
-        spark, tables.landing_lines(spark, data_dir), f"{root}/loaded", f"{root}/quarantine"
-    )
+    return refresh.split_landing(spark, tables.landing_lines(spark, data_dir), scratch_path(spark, "landing"))
 
 
 def stored_curated_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.jobs import daily_refresh
 from salesmart.operators import reports
 from salesmart.plans import refresh
 from salesmart.plans.sinks import export_csv, read_csv_export
@@ -80,8 +81,8 @@ def test_quarantine_reasons(lines):
 
 def test_loaded_and_quarantined_lines_split_the_scan(spark, lines):
     root = scratch_path(spark, "split-test")
-    bad = refresh.split_landing(spark, lines, f"{root}/loaded", f"{root}/quarantine")
-    good = spark.read.parquet(f"{root}/loaded")
+    bad = refresh.split_landing(spark, lines, root)
+    good = spark.read.parquet(f"{root}/outcome=loaded")
     keys = lambda df: {(r.file_path, r.line_number) for r in df.collect()}
     scanned = landing.scan(lines)
     assert keys(good) | keys(bad) == keys(scanned)
@@ -142,14 +143,19 @@ def test_line_numbers_hold_when_files_are_split_across_tasks(spark):
     assert rows == [(i, line) for i, line in enumerate(lines, start=1)]
 
 
-def test_scan_folder_equals_scan_of_the_same_lines(spark, lines):
+def landed_files():
+    """A new folder holding the files that LINES lists."""
     root = tempfile.mkdtemp(prefix="landing-scan-")
     distinct = sorted({(p, n, line) for p, n, _, line in LINES})
     for path in {p for p, _, _ in distinct}:
         os.makedirs(os.path.dirname(f"{root}/{path}"), exist_ok=True)
         with open(f"{root}/{path}", "w", encoding="utf-8") as f:
             f.write("\n".join(line for p, _, line in distinct if p == path) + "\n")
-    from_files = sorted(tuple(r) for r in landing.scan_folder(spark, f"{root}/raw").collect())
+    return f"{root}/raw"
+
+
+def test_scan_folder_equals_scan_of_the_same_lines(spark, lines):
+    from_files = sorted(tuple(r) for r in landing.scan_folder(spark, landed_files()).collect())
     from_table = sorted(tuple(r) for r in landing.scan(lines).collect())
     assert from_files == from_table
 
@@ -161,6 +167,41 @@ def test_refresh_twice_on_the_same_input_changes_nothing(spark, lines, dim):
     assert first == second and first
 
 
+def test_submitted_refresh_reads_a_folder_once_and_equals_the_listed_lines(spark, lines, dim):
+    raw, path, listed = landed_files(), scratch_path(spark, "submitted"), scratch_path(spark, "listed")
+    dim.createOrReplaceTempView("submitted_dimension")
+    given = {"raw.path": raw, "curated.path": path, "dimension.table": "submitted_dimension"}
+    with pytest.raises(ValueError, match="raw, curated_path, dimension"):
+        daily_refresh.configured_settings(spark)
+    for name, value in given.items():
+        spark.conf.set(daily_refresh.PREFIX + name, value)
+    try:
+        found = refresh.run_daily_refresh(spark, daily_refresh.configured_settings(spark))
+    finally:
+        for name in given:
+            spark.conf.unset(daily_refresh.PREFIX + name)
+    expected = refresh.run_daily_refresh(spark, refresh.RefreshSettings(lines, listed, dim))
+    assert (found.raw_rows, found.corrupt_rows) == (expected.raw_rows, expected.corrupt_rows)
+    assert sorted(map(str, found.curated.collect())) == sorted(map(str, expected.curated.collect()))
+    plan = landing.scan_folder_rows(spark, raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and "Exchange" not in plan
+
+
+def test_submitted_refresh_can_take_its_dimension_from_a_database_schema(spark, dim, monkeypatch):
+    asked = []
+    monkeypatch.setattr(daily_refresh.jdbc, "fetch_dimension", lambda *given: asked.append(given[1:]) or dim)
+    given = {"raw.path": "r", "curated.path": "c", "dimension.table": "dim_category", "jdbc.url": "jdbc:made-up",
+             "jdbc.schema": "public", "jdbc.option.user": "reader"}
+    for name, value in given.items():
+        spark.conf.set(daily_refresh.PREFIX + name, value)
+    try:
+        assert daily_refresh.configured_settings(spark).dimension.count() == 3
+    finally:
+        for name in given:
+            spark.conf.unset(daily_refresh.PREFIX + name)
+    assert asked == [("jdbc:made-up", "dim_category", {"user": "reader"}, "public")]
+
+
 def test_refresh_settings_are_required(spark, lines, dim):
     with pytest.raises(ValueError, match="curated_path"):
         refresh.run_daily_refresh(spark, refresh.RefreshSettings(lines, "", dim))
