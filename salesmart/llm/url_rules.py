@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 DEPTH = 4
 #: A place is variable if it has so many values and so few pages a value.
 MANY_VALUES, PAGES_A_VALUE = 10, 20
+#: Parts that the pages of one host are spread over where they meet what was learnt about it.
+SPREAD = 32
 #: Weight and share of blocked pages of the prior; smoothed share from which a template is rejected.
 PRIOR_PAGES, PRIOR_BLOCKED, REJECTED_SHARE = 4, 0.1, 0.8
 #: Labelled pages that a branch needs to be compared, and how many deviations still count as alike.
@@ -53,17 +55,27 @@ def _fitting(rules: list[Rule], value: str) -> Column:
     return found
 
 
+def _spread_join(pages: DataFrame, learnt: DataFrame) -> DataFrame:
+    """Left join by host and template, a host's pages in ``SPREAD`` parts so that no task gets them all.
+
+    ``learnt`` has at most one row per template and is repeated for every part.
+    """
+    copies = learnt.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return pages.join(copies, ["host", "template", "part"], "left")
+
+
 def _with_templates(pages: DataFrame) -> DataFrame:
     """Add each page's template, widening one place of the path after the other."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    pages = pages.withColumns({"segments": segments, "template": F.lit("")})
+    part = F.pmod(F.xxhash64("page_id", "path"), F.lit(SPREAD)).cast("int")
+    pages = pages.withColumns({"segments": segments, "template": F.lit(""), "part": part})
     for depth in range(DEPTH):
         pages = pages.withColumn("value", F.get("segments", F.lit(depth)))
         values = pages.filter("value IS NOT NULL").groupBy("host", "template", "value").agg(F.count("*").alias("n"))
         places = values.groupBy("host", "template").agg(F.count("*").alias("values"), F.sum("n").alias("n"))
         variable = (F.col("values") >= MANY_VALUES) & (F.col("n") < F.col("values") * PAGES_A_VALUE)
         variable = places.filter(variable).select("host", "template", F.lit("*").alias("wildcard"))
-        pages = pages.join(variable, ["host", "template"], "left")
+        pages = _spread_join(pages, variable)
         step = F.concat(F.lit("/"), F.coalesce(F.when(F.col("value").isNotNull(), F.col("wildcard")), "value"))
         pages = pages.withColumn("template", F.concat("template", F.coalesce(step, F.lit("")))).drop("wildcard")
     deeper = F.when(F.size("segments") > DEPTH, "/**").otherwise("")
@@ -107,6 +119,6 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     labelled = split.withColumns({"rule": _fitting(rules, "rule"), "label": _fitting(rules, "verdict")})
     templated = _with_templates(labelled).checkpoint()
     rejected = _rejected_templates(templated).withColumn("learnt", F.lit("block"))
-    return templated.join(rejected, ["host", "template"], "left").select(
+    return _spread_join(templated, rejected).select(
         "page_id", "host", "path", "rule", F.coalesce("label", "learnt", F.lit("allow")).alias("verdict"), "template"
     )

@@ -102,6 +102,18 @@ def test_url_rules_and_templates(spark):
     assert found[len(rows) - 1] == ("b.org", "/other", None, "block"), "its template's labelled pages are blocked"
 
 
+def test_pages_of_one_host_are_spread_over_parts(spark):
+    urls = [(n, f"http://a.org/{n % 3}/{n}") for n in range(400)]
+    pages = spark.createDataFrame([*urls, *urls[:5]], "page_id long, url string")
+    found = url_rules.judge_urls(pages, [url_rules.Rule("block", "a.org", "/1/")])
+    rows = [(r.page_id, r.verdict, r.template) for r in found.collect()]
+    expected = [(n % 400, "block" if n % 400 % 3 == 1 else "allow", f"/{n % 400 % 3}/*") for n in range(405)]
+    assert sorted(rows) == sorted(expected)
+    split = pages.selectExpr("page_id", "'a.org' AS host", "concat('/', page_id) AS path", "null AS label")
+    sizes = [r["count"] for r in url_rules._with_templates(split).groupBy("part").count().collect()]
+    assert len(sizes) == url_rules.SPREAD and max(sizes) < 40
+
+
 @pytest.mark.parametrize(
     "text,finds",
     [
