@@ -429,3 +429,66 @@ SELECT {DAY_SQL.format(c='s.date')} AS transaction_date, s.category_id, d.name A
        {MONEY_SUM.format(c='s.amount')} AS total_amount, count(s.transaction_id) AS transaction_count
 FROM scanned s JOIN dim d ON s.category_id = d.id
 GROUP BY 1, 2, 3"""
+
+
+CATEGORIES_BOUGHT_TOGETHER_SQL = f"""WITH {ENRICHED_CTE},
+bought AS (SELECT DISTINCT customer_id, category_name FROM enriched WHERE customer_id IS NOT NULL AND category_name IS NOT NULL),
+sizes AS (SELECT category_name, count(*) AS n FROM bought GROUP BY 1)
+SELECT a.category_name AS first_category, b.category_name AS second_category, count(*)::BIGINT AS customers,
+       count(*)::DOUBLE * (SELECT count(DISTINCT customer_id) FROM bought) / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.category_name < b.category_name
+JOIN sizes x ON x.category_name = a.category_name JOIN sizes y ON y.category_name = b.category_name
+GROUP BY 1, 2"""
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT customer_id, date_trunc('month', {DAY_SQL.format(c='date')})::DATE AS month
+  FROM transactions WHERE customer_id IS NOT NULL AND {DAY_SQL.format(c='date')} IS NOT NULL
+),
+firsts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*)::BIGINT AS cohort_size FROM firsts GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_since, count(*)::BIGINT AS active_customers,
+       cohort_size, count(*)::DOUBLE / cohort_size AS retention
+FROM active JOIN firsts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month, cohort_size"""
+
+ONCE_COUNTED_REFRESH_SQL = f"""WITH {SCANNED_CTE},
+versions AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY arrived_at DESC, file_path DESC, line_number DESC) AS age
+  FROM scanned
+)
+SELECT {DAY_SQL.format(c='v.date')} AS transaction_date, v.category_id, c.name AS category_name,
+       {MONEY_SUM.format(c='v.amount')} AS total_amount, count(v.transaction_id) AS transaction_count
+FROM versions v JOIN categories c ON v.category_id = c.id
+WHERE v.age = 1 OR v.transaction_id IS NULL
+GROUP BY 1, 2, 3"""
+
+TOTALS_BY_NAME_OF_DAY_SQL = f"""WITH {PAGES_CTE},
+listed AS (
+  SELECT d.id, d.name, s.statement_id, s.started_at, (s.started_at AT TIME ZONE 'UTC')::DATE AS listed_day
+  FROM decoded d JOIN completeness s USING (statement_id) WHERE s.complete
+),
+days AS (
+  SELECT {DAY_SQL.format(c='date')} AS day, category_id, {MONEY_SUM.format(c='amount')} AS amount, count(transaction_id) AS n
+  FROM transactions GROUP BY 1, 2
+),
+picked AS (
+  SELECT day, category_id, amount, n, arg_max(statement_id, (started_at, statement_id)) AS statement_id
+  FROM days JOIN listed ON id = category_id AND listed_day <= day GROUP BY ALL
+)
+SELECT p.day AS transaction_date, p.category_id, l.name AS category_name,
+       {MONEY_SUM.format(c='p.amount')} AS total_amount, sum(p.n)::BIGINT AS transaction_count
+FROM picked p JOIN listed l ON l.statement_id = p.statement_id AND l.id = p.category_id
+GROUP BY 1, 2, 3"""
+
+# The mean of the same weekday over the 12 weeks before November 2024.
+CATEGORY_DEMAND_FORECAST_SQL = f"""WITH {CURATED_CTE},
+demand AS (SELECT category_name, transaction_date AS day, sum(transaction_count) AS n FROM curated GROUP BY 1, 2),
+names AS (SELECT DISTINCT category_name FROM demand WHERE day < DATE '2024-11-01'),
+ahead AS (SELECT category_name, unnest(generate_series(DATE '2024-11-01', DATE '2024-11-30', INTERVAL 1 DAY))::DATE AS day FROM names)
+SELECT a.category_name, a.day AS transaction_date,
+       coalesce(sum(d.n) FILTER (WHERE d.day < DATE '2024-11-01'), 0) / 12.0::DOUBLE AS predicted,
+       coalesce(sum(d.n) FILTER (WHERE d.day = a.day), 0)::BIGINT AS actual
+FROM ahead a LEFT JOIN demand d ON d.category_name IS NOT DISTINCT FROM a.category_name
+  AND (d.day = a.day OR (d.day >= DATE '2024-11-01' - 84 AND d.day < DATE '2024-11-01' AND dayofweek(d.day) = dayofweek(a.day)))
+GROUP BY 1, 2"""

@@ -1,4 +1,4 @@
-"""Named data-quality and statistics queries over transactions and the dimension."""
+"""Named data-quality, customer and statistics queries over transactions and the dimension."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.jobs.common import curated, enriched
-from salesmart.operators import enrich, filters, quality, stats
+from salesmart.operators import customers, enrich, filters, quality, stats
+from salesmart.session import checkpoint_root
 from salesmart.sources import tables
 
 
@@ -93,3 +94,14 @@ def sketched_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers per day as whole numbers, from mergeable sketches."""
     estimated = stats.approx_distinct_customers_by_day(tables.transactions(spark, data_dir))
     return estimated.withColumn("customers_estimate", F.round("customers_estimate").cast("bigint"))
+
+
+def categories_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of category names by the customers they share, against chance."""
+    checkpoint_root(spark)
+    return customers.bought_together(tables.transactions(spark, data_dir), tables.categories(spark, data_dir))
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month come back in each later month."""
+    return customers.retention_cohorts(tables.transactions(spark, data_dir))

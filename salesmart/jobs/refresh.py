@@ -43,6 +43,19 @@ def daily_category_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.curated
 
 
+def once_counted_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh that counts only the last landed version of each transaction."""
+    settings = RefreshSettings(
+        raw=tables.landing_lines(spark, data_dir),
+        curated_path=scratch_path(spark, "curated"),
+        dimension=tables.categories(spark, data_dir),
+        count_once=True,
+    )
+    report = refresh.run_daily_refresh(spark, settings)
+    print(report.summary())
+    return report.curated
+
+
 def refresh_with_fetched_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh using the dimension decoded from the latest complete warehouse result."""
     pages = tables.result_pages(spark, data_dir)

@@ -7,11 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.jobs.common import curated, enriched
-from salesmart.operators import curate, reports
+from salesmart.operators import curate, forecast, name_history, reports
 from salesmart.schemas import CURATED_COLUMNS
 from salesmart.session import checkpoint_root
+from salesmart.sources import tables
 
 START_2024 = dt.date(2024, 1, 1)
+FORECAST_START = dt.date(2024, 11, 1)
 
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +110,14 @@ def category_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month change of each category name's sales."""
     return reports.monthly_category_growth(curated(spark, data_dir))
+
+
+def totals_by_name_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals under the category name in force on each day, so renames leave past reports alone."""
+    checkpoint_root(spark)
+    return name_history.totals_by_name_of_day(tables.transactions(spark, data_dir), tables.result_pages(spark, data_dir))
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and actual transactions per category name and day of November 2024."""
+    return forecast.demand_forecast(curated(spark, data_dir), FORECAST_START)

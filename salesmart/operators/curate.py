@@ -34,19 +34,28 @@ def daily_category_totals(enriched: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_id(transactions: DataFrame) -> DataFrame:
+    """Amount and number of transactions per day and category id, before names are joined."""
+    return transactions.where(F.col("category_id").isNotNull()).groupBy(
+        parse_day("date").alias("transaction_date"), "category_id"
+    ).agg(money_sum("amount").alias("amount"), F.count("transaction_id").alias("transactions"))
+
+
+def totals_by_name(named: DataFrame) -> DataFrame:
+    """Curated rows from totals per id that were joined to their names."""
+    return named.groupBy("transaction_date", "category_id", "category_name").agg(
+        money_sum("amount").alias("total_amount"), F.sum("transactions").alias("transaction_count")
+    )
+
+
 def totals_by_category(transactions: DataFrame, dim: DataFrame, dim_rows: int | None = None) -> DataFrame:
     """Curated rows straight from raw transactions.
 
     Transactions are totalled per day and category id before the join, so the
     join handles daily totals and a popular category never gathers in one task.
     """
-    by_id = transactions.where(F.col("category_id").isNotNull()).groupBy(
-        parse_day("date").alias("transaction_date"), "category_id"
-    ).agg(money_sum("amount").alias("amount"), F.count("transaction_id").alias("transactions"))
-    named = by_id.join(sized_lookup(dim, dim_rows), F.col("category_id") == F.col("_dim_id"))
-    return named.groupBy("transaction_date", "category_id", "category_name").agg(
-        money_sum("amount").alias("total_amount"), F.sum("transactions").alias("transaction_count")
-    )
+    lookup = sized_lookup(dim, dim_rows)
+    return totals_by_name(totals_by_id(transactions).join(lookup, F.col("category_id") == F.col("_dim_id")))
 
 
 def with_avg_amount(curated: DataFrame) -> DataFrame:

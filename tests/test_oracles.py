@@ -83,6 +83,11 @@ CASES = {
         sql.CUSTOMER_SPEND_BY_NORMAL_ID_SQL,
         True,
     ),
+    "categories_bought_together": (quality.categories_bought_together, sql.CATEGORIES_BOUGHT_TOGETHER_SQL, False),
+    "customer_retention_cohorts": (quality.customer_retention_cohorts, sql.CUSTOMER_RETENTION_COHORTS_SQL, False),
+    "once_counted_refresh": (refresh.once_counted_refresh, sql.ONCE_COUNTED_REFRESH_SQL, False),
+    "totals_by_name_of_day": (reports.totals_by_name_of_day, sql.TOTALS_BY_NAME_OF_DAY_SQL, False),
+    "category_demand_forecast": (reports.category_demand_forecast, sql.CATEGORY_DEMAND_FORECAST_SQL, False),
 }
 
 
