@@ -7,8 +7,10 @@
         salesmart/jobs/daily_refresh.py
 
 The dimension is a catalog table, or a database table if ``spark.salesmart.jdbc.url``
-is set; ``spark.salesmart.jdbc.schema`` then names its schema, and every
-``spark.salesmart.jdbc.option.NAME`` (user, password, driver) is passed to the connection.
+is set: ``dim_category`` in the schema ``public``, unless ``spark.salesmart.dimension.table``
+and ``spark.salesmart.jdbc.schema`` name others.  Every ``spark.salesmart.jdbc.option.NAME``
+(user, password, driver) is passed to the connection.  A missing or empty setting ends the
+job before it reads or writes anything.
 """
 
 from __future__ import annotations
@@ -22,26 +24,38 @@ from salesmart.sources import jdbc
 PREFIX = "spark.salesmart."
 
 
-def _setting(spark: SparkSession, name: str) -> str | None:
-    return spark.conf.get(PREFIX + name, None)
+DATABASE_DEFAULTS = {"dimension.table": "dim_category", "jdbc.schema": "public"}
 
 
-def _dimension(spark: SparkSession) -> str | DataFrame | None:
-    table, url = _setting(spark, "dimension.table"), _setting(spark, "jdbc.url")
-    if not table or not url:
+def _settings(spark: SparkSession) -> dict[str, str]:
+    """The job's settings by short name; missing and empty ones raise ValueError, which names them."""
+    names = ["raw.path", "curated.path", "dimension.table"]
+    in_database = spark.conf.get(PREFIX + "jdbc.url", None) is not None
+    if in_database:
+        names += ["jdbc.url", "jdbc.schema"]
+    defaults = DATABASE_DEFAULTS if in_database else {}
+    found = {name: spark.conf.get(PREFIX + name, defaults.get(name, "")) for name in names}
+    missing = [PREFIX + name for name, value in found.items() if not value.strip()]
+    if missing:
+        raise ValueError(f"missing refresh settings: {', '.join(missing)}")
+    return found
+
+
+def _dimension(spark: SparkSession, settings: dict[str, str]) -> str | DataFrame:
+    table, url = settings["dimension.table"], settings.get("jdbc.url")
+    if url is None:
         return table
     start = f"{PREFIX}jdbc.option."
     options = {name.removeprefix(start): value for name, value in spark.conf.getAll.items() if name.startswith(start)}
     # Fetched once: the size check and the join read the kept copy, not the database.
     checkpoint_root(spark)
-    return jdbc.fetch_dimension(spark, url, table, options, _setting(spark, "jdbc.schema")).checkpoint()
+    return jdbc.fetch_dimension(spark, url, table, options, settings["jdbc.schema"]).checkpoint()
 
 
 def configured_settings(spark: SparkSession) -> RefreshSettings:
     """The refresh settings that the session's configuration holds; missing ones raise ValueError."""
-    settings = RefreshSettings(_setting(spark, "raw.path"), _setting(spark, "curated.path"), _dimension(spark))
-    settings.validate()
-    return settings
+    found = _settings(spark)
+    return RefreshSettings(found["raw.path"], found["curated.path"], _dimension(spark, found))
 
 
 def main() -> None:

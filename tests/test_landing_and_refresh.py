@@ -171,7 +171,8 @@ def test_submitted_refresh_reads_a_folder_once_and_equals_the_listed_lines(spark
     raw, path, listed = landed_files(), scratch_path(spark, "submitted"), scratch_path(spark, "listed")
     dim.createOrReplaceTempView("submitted_dimension")
     given = {"raw.path": raw, "curated.path": path, "dimension.table": "submitted_dimension"}
-    with pytest.raises(ValueError, match="raw, curated_path, dimension"):
+    every = "spark.salesmart.raw.path, spark.salesmart.curated.path, spark.salesmart.dimension.table"
+    with pytest.raises(ValueError, match=every):
         daily_refresh.configured_settings(spark)
     for name, value in given.items():
         spark.conf.set(daily_refresh.PREFIX + name, value)
@@ -202,6 +203,49 @@ def test_submitted_refresh_can_take_its_dimension_from_a_database_schema(spark,
     assert asked == [("jdbc:made-up", "dim_category", {"user": "reader"}, "public")]
 
 
+@pytest.mark.parametrize("empty", ["raw.path", "jdbc.url", "jdbc.schema"])
+def test_submitted_refresh_names_an_empty_setting(spark, empty):
+    given = {"raw.path": "r", "curated.path": "c", "jdbc.url": "jdbc:made-up", "jdbc.schema": "sales", empty: " "}
+    for name, value in given.items():
+        spark.conf.set(daily_refresh.PREFIX + name, value)
+    try:
+        with pytest.raises(ValueError, match=f"settings: {daily_refresh.PREFIX}{empty}$"):
+            daily_refresh.configured_settings(spark)
+    finally:
+        for name in given:
+            spark.conf.unset(daily_refresh.PREFIX + name)
+
+
+def test_merging_a_folder_reads_its_new_files_only(spark, lines, dim):
+    raw, path, ledger = landed_files(), scratch_path(spark, "folder"), scratch_path(spark, "folder-ledger")
+    refresh.run_daily_refresh(spark, refresh.RefreshSettings(raw, path, dim))
+    refresh.record_initial_load(spark, landing.read_landing_folder(spark, raw), ledger)
+    with open(f"{raw}/2024/late 100%+.json", "w", encoding="utf-8") as f:
+        f.write('{"transaction_id":"L1","amount":2,"date":"2024-01-05","category_id":1}\n')
+    for _ in range(2):  # the second merge finds nothing new
+        merged = refresh.merge_new_files(spark, raw, dim, path, ledger)
+        expected = refresh.curated_from_lines(landing.read_landing_folder(spark, raw), dim)
+        assert sorted(map(str, merged.collect())) == sorted(map(str, expected.collect()))
+    names = {r.file_path: r.full_path for r in landing.file_names(spark, raw).collect()}
+    late = landing.read_landing_folder(spark, raw, [names["raw/2024/late 100%+.json"]])
+    assert [r.file_path for r in late.collect()] == ["raw/2024/late 100%+.json"]
+
+
+def test_a_correction_replaces_the_whole_transaction(spark, dim):
+    # Lines made up for the test: T1 moves to another day and category and is landed once more.
+    old = '{"transaction_id":"T1","amount":5,"date":"2024-01-05","category_id":1}'
+    new = '{"transaction_id":"T1","amount":7,"date":"2024-01-06","category_id":2}'
+    no_id = '{"amount":1,"date":"2024-01-05","category_id":1}'
+    rows = [("raw/b.json", 1, T0, old), ("raw/b.json", 2, T0, no_id), ("raw/b.json", 3, T0, no_id),
+            ("raw/a.json", 1, T1, new), ("raw/c.json", 1, T1, new), ("raw/c.json", 1, T1, new)]
+    lines = spark.createDataFrame(rows, LANDING_LINES)
+    settings = refresh.RefreshSettings(lines, scratch_path(spark, "once"), dim, count_once=True)
+    report = refresh.run_daily_refresh(spark, settings)
+    assert (report.raw_rows, report.superseded_rows) == (5, 2)
+    found = sorted((str(r.transaction_date), r.category_id, r.total_amount, r.transaction_count) for r in report.curated.collect())
+    assert found == [("2024-01-05", 1, 2.0, 0), ("2024-01-06", 2, 7.0, 1)]
+
+
 def test_refresh_settings_are_required(spark, lines, dim):
     with pytest.raises(ValueError, match="curated_path"):
         refresh.run_daily_refresh(spark, refresh.RefreshSettings(lines, "", dim))
