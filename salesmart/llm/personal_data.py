@@ -31,10 +31,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-#: Letters of other scripts that look like the Latin letter below them.
+#: Letters of other alphabets that look like the Latin letter below them.
 _LOOKALIKES = str.maketrans(
-    "АВЕКМНОРСТХаеорсухіјѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧοαν",
-    "ABEKMHOPCTXaeopcyxijsdqwABEZHIKMNOPTYXoav",
+    "АВЕКМНОРСТХаеорсухіјѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧοανİı",
+    "ABEKMHOPCTXaeopcyxijsdqwABEZHIKMNOPTYXoavIi",
 )
 #: Words for the digits 0 to 9, by language.
 _DIGIT_WORDS = (
@@ -58,14 +58,33 @@ _SPOKEN = re.compile(rf"(?i)(?<![\w.%+-]){_NAME}(?: (?:{_AT}) |@)[A-Za-z0-9-]+(?
 _SPOKEN_SIGN = re.compile(rf"(?i) (?:(?P<at>{_AT})|(?:{_DOT})) ")
 _SPOKEN_IP = re.compile(rf"(?i)\b[0-9]{{1,3}}(?: (?:{_DOT}) [0-9]{{1,3}}){{3}}\b")
 
-_ODD = "".join(map(chr, _LOOKALIKES))
-#: A text without any of these traces holds no disguised data.
+
+def _plain_character(c: str) -> str:
+    if unicodedata.category(c) == "Cf":
+        return ""
+    if unicodedata.category(c) == "Nd":
+        return str(unicodedata.digit(c))
+    wide = unicodedata.normalize("NFKC", c)
+    return wide if len(wide) == 1 and wide.isascii() else c.translate(_LOOKALIKES)
+
+
+def _rewritten_characters() -> str:
+    """All characters that have a plain one, as ranges of a character class."""
+    # Planes 2 to 13 hold no digits, format characters or variants of ASCII characters.
+    points = [n for n in (*range(0x80, 0x20000), *range(0xE0000, 0xE1000)) if _plain_character(chr(n)) != chr(n)]
+    starts = [n for n, before in zip(points, [0, *points], strict=False) if n != before + 1]
+    ends = [n for n, after in zip(points, [*points[1:], 0], strict=True) if n != after - 1]
+    return "".join(rf"\x{{{a:X}}}-\x{{{b:X}}}" for a, b in zip(starts, ends, strict=True))
+
+
+#: A text without any of these traces is left as it is by every step of the rewriting.
+#: The first class minds case: folded, the Kelvin sign in it would stand for every k.
 _TRACES = (
-    rf"(?i)[^\P{{Nd}}0-9]|[\x{{200B}}-\x{{200D}}\x{{2060}}\x{{FEFF}}\x{{FF01}}-\x{{FF5E}}]"
-    rf"|[{_ODD}][A-Za-z0-9._%+-]*@|@[A-Za-z0-9.-]*[{_ODD}]"
-    rf"|[\[({{<]\s?(?:@|\.|{_AT}|{_DOT})\s?[\])}}>]"
-    rf"|[A-Za-z0-9] (?:{_DOT}) [A-Za-z0-9]"
-    rf"|(?:(?:{_ONE_DIGIT})[ ,-]{{1,2}}){{6}}"
+    rf"[{_rewritten_characters()}]"
+    rf"|(?is:[\[({{<].?(?:@|\.|{_AT}|{_DOT}).?[\])}}>]"
+    rf"| (?:{_AT}) [^ ]+\.(?:{_ENDINGS})"
+    rf"|[^ ] (?:{_DOT}) [^ ]"
+    rf"|(?:(?:{_ONE_DIGIT})[ ,-]{{1,2}}){{6}})"
 )
 
 
@@ -124,15 +143,6 @@ class _Rewritten:
         self.text, self.starts, self.ends = "".join(text), starts, ends
 
 
-def _plain_character(c: str) -> str:
-    if unicodedata.category(c) == "Cf":
-        return ""
-    if unicodedata.category(c) == "Nd":
-        return str(unicodedata.digit(c))
-    wide = unicodedata.normalize("NFKC", c)
-    return wide if len(wide) == 1 and wide.isascii() else c.translate(_LOOKALIKES)
-
-
 def _spelled_digits(run: str) -> str:
     words = re.findall(r"\w+", run.lower())
     return "".join("+" if w == "plus" else _DIGIT_OF[w] for w in words)

@@ -114,23 +114,36 @@ def test_pages_of_one_host_are_spread_over_parts(spark):
     assert len(sizes) == url_rules.SPREAD and max(sizes) < 40
 
 
-@pytest.mark.parametrize(
-    "text,finds",
-    [
-        ("to a.b@c.org, 10.0.0.255 or +1 (212) 555-0100", ["a.b@c.org", "10.0.0.255", "+1 (212) 555-0100"]),
-        ("4111 1111 1111 1111 and 4111 1111 1111 1112", ["4111 1111 1111 1111"]),
-        ("jane (at) mail [dot] org", ["jane (at) mail [dot] org"]),
-        ("é jane at mail dot com.", ["jane at mail dot com"]),
-        ("plus one two one two five five five zero one zero zero", None),
-        ("ｊａ@mail.org", ["ｊａ@mail.org"]),
-        ("he stood at the dot of noon, one two three", []), ("300.1.1.1", []), ("", []),
-    ],
-)
+PERSONAL = [
+    ("to a.b@c.org, 10.0.0.255 or +1 (212) 555-0100", ["a.b@c.org", "10.0.0.255", "+1 (212) 555-0100"]),
+    ("4111 1111 1111 1111 and 4111 1111 1111 1112", ["4111 1111 1111 1111"]),
+    ("jane (at) mail [dot] org", ["jane (at) mail [dot] org"]),
+    ("é jane at mail dot com.", ["jane at mail dot com"]),
+    ("plus one two one two five five five zero one zero zero", None),
+    ("ｊａ@mail.org", ["ｊａ@mail.org"]),
+    ("he stood at the dot of noon, one two three", []), ("300.1.1.1", []), ("", []),
+    ("write to jane at example.com", ["jane at example.com"]),
+    ("carte 4111\u00a01111\u00a01111\u00a01111", ["4111\u00a01111\u00a01111\u00a01111"]),
+    ("tél. +33\u202f6\u202f12\u202f34\u202f56\u202f78", ["+33\u202f6\u202f12\u202f34\u202f56\u202f78"]),
+    ("jane (\u2028at) mail.org", ["jane (\u2028at) mail.org"]), ("kır\u0131@mail.org", ["kır\u0131@mail.org"]),
+]
+
+
+@pytest.mark.parametrize("text,finds", PERSONAL)
 def test_personal_data_is_found_at_its_source_place(text, finds):
     _, every = personal_data.all_spans(text)
     assert [text[s.start : s.end] for s in every] == ([text] if finds is None else finds)
 
 
+def test_personal_data_is_found_in_tables_of_texts(spark):
+    found = personal_data.find_personal_data(docs(spark, [text for text, _ in PERSONAL])).collect()
+    for row in found:
+        text, finds = PERSONAL[row.doc_id]
+        places = [span.split(":")[1:] for span in row.spans.split(",") if span]
+        assert [text[int(a) : int(b)] for a, b in places] == ([text] if finds is None else finds)
+    assert len(found) == len(PERSONAL)
+
+
 def test_personal_data_columns_and_masks(spark):
     data = docs(spark, [*ODD, "é a@b.co 1.2.3.4"])
     row = {r.doc_id: r for r in personal_data.find_personal_data(data).collect()}
