@@ -2,8 +2,11 @@
 
 Every word window of an item is kept twice: as written, and as a template in
 which numbers, names and units are typed placeholders.  Documents' windows
-join them by hash; for templates, the values that fill the placeholders must
-correspond one to one along the passage, or the windows are not a copy.
+join them by hash; for templates, each value of the item must have become one
+value all along the passage, or the windows are not a copy.
+
+A capitalised word at the start of a sentence may be a name or not, so there are
+two kinds of templates: one keeps such words, the other has placeholders for them.
 """
 
 from __future__ import annotations
@@ -25,6 +28,10 @@ from salesmart.session import checkpoint_root
 WINDOW_WORDS, LEAST_SHARE = 5, 0.8
 #: Placeholders that a template window may hold; with more, it says too little.
 MOST_SLOTS = 3
+#: Share of all an item's windows that a changed copy must hold, however few of them have templates.
+LEAST_CHANGED = 0.5
+#: Kinds of templates, as bits: sentence starts kept as words, or taken for names.
+WORDS, NAMES = 1, 2
 #: Bits of the filter that spares most document windows the join; its size never changes.
 FILTER_BITS = 1 << 24
 
@@ -37,7 +44,7 @@ UNITS = (
 _NUMBER = r"^[+-]?[$€£]?\d[\d.,:/]*(%|st|nd|rd|th)?$"
 _NUMBER_WORDS = "two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred".split()
 
-WINDOWS = "id long, place long, exact boolean, window long, slots array<string>"
+WINDOWS = "id long, place long, exact boolean, window long, slots array<string>, kinds int, fits boolean"
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -61,9 +68,9 @@ def _rolled(hashes: np.ndarray) -> np.ndarray:
 def _windows(ids: pa.Array, texts: pa.Array, bitmap: np.ndarray | None) -> pa.RecordBatch:
     """Exact and template windows of the texts, those in ``bitmap`` if it is given.
 
-    A capitalised word is a name unless it follows a sentence end or begins
-    the text; windows with the first word of a text have no template, because
-    its neighbour before it is unknown when the text is quoted elsewhere.
+    A capitalised word within a sentence is a name; one that follows a sentence
+    end or begins the text is a name only in templates of the kind NAMES.  ``fits``
+    tells whether a window is found whichever of its values and names change.
     """
     words, codes, offsets = numbered_words(texts, fold=False)
     bare = pc.replace_substring_regex(words, r"^[^\p{L}\p{N}$€£+-]+|[^\p{L}\p{N}%]+$", "")
@@ -83,44 +90,55 @@ def _windows(ids: pa.Array, texts: pa.Array, bitmap: np.ndarray | None) -> pa.Re
     place = np.arange(len(codes)) - np.maximum.accumulate(np.where(first, np.arange(len(codes)), 0))
     after_end = first | np.r_[True, ends[codes[:-1]]]
     kinds = np.where(number, 1, np.where(unit, 2, 0))[codes]
-    kinds[(kinds == 0) & titled[codes] & ~after_end] = 3
+    named = np.where((kinds == 0) & titled[codes], 3, kinds)
+    kinds = np.where(after_end, kinds, named)
 
     hashes = _hashes(lower)[codes]
     masks = np.array([0, 11, 22, 33], dtype=np.uint64)
     whole = np.zeros(len(codes), dtype=bool)
     last = len(codes) - WINDOW_WORDS + 1
     whole[: max(0, last)] = owner[: max(0, last)] == owner[WINDOW_WORDS - 1 :]
-    slots = np.r_[0, np.cumsum(kinds > 0)]
-    filled = slots[np.minimum(np.arange(len(codes)) + WINDOW_WORDS, len(codes))] - slots[:-1]
-    templates = whole & (filled > 0) & (filled <= MOST_SLOTS) & (place > 0)
 
+    def filled(kinds: np.ndarray) -> np.ndarray:
+        slots = np.r_[0, np.cumsum(kinds > 0)]
+        return slots[np.minimum(np.arange(len(codes)) + WINDOW_WORDS, len(codes))] - slots[:-1]
+
+    def template(kinds: np.ndarray) -> np.ndarray:
+        return _rolled(np.where(kinds > 0, masks[kinds], hashes)) ^ np.uint64(1)
+
+    few, many = filled(kinds), filled(named)
+    fits = many <= MOST_SLOTS
+    both = np.where(few == many, WORDS | NAMES, WORDS)
     found = []
-    for exact, windows, wanted in (
-        (True, _rolled(hashes), whole),
-        (False, _rolled(np.where(kinds > 0, masks[kinds], hashes)) ^ np.uint64(1), templates),
+    for slots, windows, wanted, of in (
+        (None, _rolled(hashes), whole, np.zeros(len(codes), dtype=int)),
+        (kinds, template(kinds), whole & (few > 0) & (few <= MOST_SLOTS), both),
+        (named, template(named), whole & (many > few) & fits, np.full(len(codes), NAMES)),
     ):
         at = np.flatnonzero(wanted)
         if bitmap is not None:
             bits = windows[at] % np.uint64(FILTER_BITS)
             at = at[(bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0]
-        values = None if exact else [
-            [lower[int(codes[k])].as_py() for k in range(a, a + WINDOW_WORDS) if kinds[k]] for a in at
+        values = None if slots is None else [
+            [lower[int(codes[k])].as_py() for k in range(a, a + WINDOW_WORDS) if slots[k]] for a in at
         ]
         found.append(pa.record_batch([
-            ids.take(pa.array(owner[at])).cast(pa.int64()), pa.array(place[at]), pa.array(np.full(len(at), exact)),
+            ids.take(pa.array(owner[at])).cast(pa.int64()), pa.array(place[at]),
+            pa.array(np.full(len(at), slots is None)),
             pa.array(windows[at].view(np.int64)), pa.array(values or [None] * len(at), pa.list_(pa.string())),
+            pa.array(of[at], pa.int32()), pa.array(fits[at]),
         ], schema=_SCHEMA))
     return pa.Table.from_batches(found).combine_chunks().to_batches()[0] if sum(map(len, found)) else found[0]
 
 
 _SCHEMA = pa.schema([
     ("id", pa.int64()), ("place", pa.int64()), ("exact", pa.bool_()), ("window", pa.int64()),
-    ("slots", pa.list_(pa.string())),
+    ("slots", pa.list_(pa.string())), ("kinds", pa.int32()), ("fits", pa.bool_()),
 ])
 
 
 def word_windows(table: DataFrame, id_column: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """(id, place, exact, window, slots) of every text's windows, those in ``bitmap`` if given."""
+    """The columns WINDOWS of every text's windows, those in ``bitmap`` if given."""
     shared = None if bitmap is None else table.sparkSession.sparkContext.broadcast(bitmap)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,37 +166,50 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: f
 
     Returns doc_id, item_id, share (of the item's windows found, as written or
     as a consistent template) and changed (windows found only as templates).
+    The share of a changed copy leaves out windows that are not found and hold too
+    many values for a template; at least half of all windows must still be found.
     Letter case and signs at word ends don't matter.  Null texts and texts
     shorter than a window have none, so such items match nothing; repeated items
     are each reported; without documents or items there are no rows.
     """
     checkpoint_root(docs.sparkSession)
     items = word_windows(benchmark, "item_id").distinct().checkpoint()
-    sizes = items.filter("exact").groupBy("id").agg(F.countDistinct("place").alias("n"))
+    sizes = items.filter("exact").groupBy("id").agg(
+        F.countDistinct("place").alias("n"), F.countDistinct(F.when(F.col("fits"), F.col("place"))).alias("n_fit")
+    )
     items = items.select(
-        "window", "exact", F.col("id").alias("item_id"), F.col("place").alias("item_place"),
+        "window", "exact", "kinds", "fits", F.col("id").alias("item_id"), F.col("place").alias("item_place"),
         F.col("slots").alias("item_slots"),
     )
-    hits = word_windows(docs, "doc_id", _filter_bits(items)).withColumnRenamed("id", "doc_id")
+    hits = word_windows(docs, "doc_id", _filter_bits(items)).select(
+        F.col("id").alias("doc_id"), "place", "exact", "window", "slots"
+    )
     found = hits.join(items, ["window", "exact"]).withColumn("shift", F.col("place") - F.col("item_place"))
-    found = found.select("doc_id", "item_id", "item_place", "shift", "exact", "slots", "item_slots").checkpoint()
+    kind = F.explode(F.filter(F.array(F.lit(0), F.lit(WORDS), F.lit(NAMES)), lambda k: (
+        F.when(F.col("exact"), k == 0).otherwise(k.bitwiseAND(F.col("kinds")) > 0)
+    )))
+    found = found.select(
+        "doc_id", "item_id", "item_place", "shift", "exact", "fits", "slots", "item_slots", kind.alias("kind")
+    ).checkpoint()
 
     # One passage is one shift between the places in document and item.
-    passage = ["doc_id", "item_id", "shift"]
+    passage = ["doc_id", "item_id", "shift", "kind"]
     pairs = found.filter("NOT exact").select(*passage, F.explode(F.arrays_zip("slots", "item_slots")).alias("p"))
     pairs = pairs.select(*passage, F.col("p.slots").alias("here"), F.col("p.item_slots").alias("there")).distinct()
-    clashes = pairs.groupBy(*passage).agg(
-        F.count("*").alias("n"), F.countDistinct("here").alias("a"), F.countDistinct("there").alias("b")
+    clashes = pairs.groupBy(*passage).agg(F.count("*").alias("n"), F.countDistinct("there").alias("values"))
+    kept = found.join(clashes.filter("n > values").select(*passage), passage, "left_anti")
+    places = kept.groupBy("doc_id", "item_id", "item_place").agg(
+        F.max("exact").alias("exact"), F.max("fits").alias("fits")
     )
-    clashes = clashes.filter("n > a OR n > b").select(*passage, F.lit(False).alias("exact"))
-    kept = found.join(clashes, [*passage, "exact"], "left_anti")
-    places = kept.groupBy("doc_id", "item_id", "item_place").agg(F.max("exact").alias("exact"))
     shares = places.groupBy("doc_id", "item_id").agg(
-        F.count("*").alias("found"), F.count_if(~F.col("exact")).alias("changed")
+        F.count("*").alias("found"), F.count_if(~F.col("exact")).alias("changed"),
+        F.count_if(~F.col("fits")).alias("unfit"),
     )
     shares = shares.join(sizes.withColumnRenamed("id", "item_id"), "item_id")
-    share = F.col("found") / F.col("n")
-    return shares.select("doc_id", "item_id", share.alias("share"), "changed").filter(share >= least_share)
+    whole = F.when(F.col("changed") > 0, F.col("n_fit") + F.col("unfit")).otherwise(F.col("n"))
+    enough = (F.col("changed") == 0) | (F.col("found") >= LEAST_CHANGED * F.col("n"))
+    shares = shares.filter(enough).withColumn("share", F.col("found") / whole)
+    return shares.select("doc_id", "item_id", "share", "changed").filter(F.col("share") >= least_share)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:

@@ -289,6 +289,25 @@ def test_benchmark_items_are_found_also_with_other_values(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5]
 
 
+def test_changed_benchmark_items_are_found_whatever_changed(spark):
+    item = ("Maria buys 12 apples at the market. Maria eats 3 of them and gives 4 to her sister. "
+            "How many apples are left?")
+    dense = "On the way Tom saw 3 cats 4 dogs 5 cows 6 hens and then he went home to tell his mother about all of them."
+    sums = "What is 12 + 3 - 4 * 5 / 6 + 7?"
+    texts = [
+        item.replace("Maria", "Anna"),
+        item.replace("Maria", "Anna").replace("12", "20").replace("3", "5").replace("4", "5"),
+        item.replace("Maria", "Anna", 1).replace("12", "20"),
+        dense.replace("3", "8").replace("4", "9").replace("5", "10").replace("6", "11").replace("Tom", "Ben"),
+        "What is 1 + 2 - 3 and how do children learn it?",
+    ]
+    table = spark.createDataFrame([(1, item), (2, dense), (3, sums)], "item_id long, text string")
+    quoted = [f"{words(1, 50)} {t} {words(2, 50)}" for t in texts]
+    found = contamination.contaminated_documents(docs(spark, [*quoted, *texts]), table).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 1), (2, 1), (3, 2), (5, 1), (6, 1), (7, 1), (8, 2)}
+    assert all(0.8 <= r.share <= 1 for r in found)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = docs(spark, ["a"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
