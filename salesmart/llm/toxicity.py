@@ -10,7 +10,7 @@ naming a group weighs nothing by itself, however often toxic texts do it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -169,15 +169,25 @@ def labelled_bags(docs: DataFrame, labels: DataFrame) -> tuple[list[np.ndarray],
     return [np.asarray(b.values, dtype=np.int32) for b in bags], found.column("toxic").to_numpy()
 
 
+def sampling_shift(labels: DataFrame) -> float:
+    """What the bias must gain because the sample takes a smaller part of one class than of the other."""
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy(F.col("toxic").cast("int").alias("toxic")).count().collect()}
+    toxic, other = (min(1.0, rows / counts.get(kind, 1)) for kind, rows in ((1, TOXIC_ROWS), (0, OTHER_ROWS)))
+    return float(np.log(other / toxic))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every text of ``docs``, learning from ``labels`` (doc_id, toxic 0 or 1).
 
     Returns doc_id, score (0 to 1) and predicted (1 from 0.5 on) for every row.
+    Scores follow the classes' shares among all labels, however many are sampled.
     Null and empty texts get the score of a text without telling words; labels
     that are null, repeated or without a document do no harm; an empty ``docs``
     gives no rows and further columns are ignored.
     """
-    model = train(*labelled_bags(docs, labels.dropDuplicates(["doc_id"])))
+    labels = labels.dropDuplicates(["doc_id"])
+    model = train(*labelled_bags(docs, labels))
+    model = replace(model, bias=model.bias + sampling_shift(labels))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -276,6 +276,22 @@ def test_toxicity_is_learnt_and_naming_a_group_is_not_toxic(spark):
     assert none.predicted == 0
 
 
+def test_toxicity_scores_do_not_depend_on_the_sample_size(spark, monkeypatch):
+    rng = random.Random(8)
+    murky = [k % 4 == 0 for k in range(4000)]
+    toxic = [int(rng.random() < (0.3 if m else 0.03)) for m in murky]
+    texts = [f"{words(k, 6)} {'murky' if m else 'bright'}" for k, m in enumerate(murky)]
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    data, scores = docs(spark, texts), []
+    for rows in (4000, 300):
+        monkeypatch.setattr(toxicity, "TOXIC_ROWS", rows)
+        monkeypatch.setattr(toxicity, "OTHER_ROWS", rows)
+        found = toxicity.score_toxicity(data, labels).collect()
+        scores.append(np.mean([r.score for r in found if murky[r.doc_id]]))
+        assert np.mean([r.predicted for r in found]) < 0.05
+    assert abs(scores[0] - scores[1]) < 0.1
+
+
 def test_benchmark_items_are_found_also_with_other_values(spark):
     item = "Then the shop sold 12 apples to Maria and then 12 apples to Peter before it closed for the day."
     other = item.replace("12", "30").replace("Maria", "Anna").replace("Peter", "Paul")
