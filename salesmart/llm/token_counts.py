@@ -48,17 +48,20 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, cache_path: str, limit: i
     checkpoint_root(spark)
     version = tokenizer_version(tokenizer_json)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("digest", F.sha2("text", 256))
-    digests = texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")).checkpoint()
+    # The hash of a null id is a number too, so rows without an id are joined like any other.
+    texts = texts.withColumn("digest", F.sha2("text", 256)).withColumn("row", F.xxhash64("doc_id"))
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    digests = texts.select("doc_id", "row", "digest", n_bytes).checkpoint()
 
     def stored() -> DataFrame:
         cached = spark.read.schema(CACHE_SCHEMA).parquet(cache_path).filter(F.col("tokenizer") == version)
         return cached.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
-    misses = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    misses = digests.groupBy("digest").agg(F.min("row").alias("row"))
     if path_exists(spark, cache_path):
         misses = misses.join(stored(), "digest", "left_anti")
-    fresh = _encode(texts.join(misses, ["doc_id", "digest"], "left_semi"), tokenizer_json)
+    chosen = texts.join(misses, ["row", "digest"], "left_semi").dropDuplicates(["row", "digest"])
+    fresh = _encode(chosen, tokenizer_json)
     fresh.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache_path)
     return digests.join(stored(), "digest").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")

@@ -207,6 +207,15 @@ def test_token_counts_encode_only_misses(spark, monkeypatch):
         assert [r.n_bytes for r in found] == [len((t or "").encode()) for t in texts]
 
 
+def test_token_counts_of_rows_without_an_id(spark):
+    rows = [(None, "a b c"), (None, "a b c"), (None, "d"), (1, "d"), (None, None), (2, "e f")]
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    found = token_counts.count_tokens(data, TOKENIZER, scratch_path(spark, "cache")).collect()
+    library = Tokenizer.from_str(TOKENIZER)
+    expected = [(k, len(t or ""), len(library.encode(t or "", add_special_tokens=False).ids)) for k, t in rows]
+    assert Counter((r.doc_id, r.n_bytes, r.n_tokens) for r in found) == Counter(expected)
+
+
 def test_suffix_order_is_the_sorted_order():
     rng = np.random.default_rng(0)
     for _ in range(300):
