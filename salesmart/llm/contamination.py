@@ -213,6 +213,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: f
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    found = contaminated_documents(docs, benchmark, least_share).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that hold a benchmark item, told apart by their texts, not by their ids."""
+    content = F.xxhash64("text")
+    found = contaminated_documents(docs.select(content.alias("doc_id"), "text"), benchmark, least_share)
+    found = found.select(F.col("doc_id").alias("_content")).distinct()
+    return docs.withColumn("_content", content).join(found, "_content", "left_anti").select(*docs.columns)

@@ -143,7 +143,7 @@ def sample_excerpts(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[
     start = F.pmod(F.xxhash64("doc_id", F.lit("start")), spare) + 1
     drawn = known.filter(draw < F.try_element_at(share, F.col("lang")))
     found = drawn.select("doc_id", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"), "lang")
-    ordered = sorted(found.collect(), key=lambda r: (r["doc_id"], r["lang"], r["text"]))
+    ordered = sorted(found.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["lang"], r["text"]))
     return [r["text"] for r in ordered], [r["lang"] for r in ordered]
 
 

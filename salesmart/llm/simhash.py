@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.batches import text_slices
@@ -58,15 +58,16 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fp): the fingerprint of every text as a signed long."""
+    """``docs`` with fp, the fingerprint as a signed long, in place of every text."""
+    kept = [c for c in docs.columns if c != "text"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             found = [fingerprint(x.as_py(), shingle_words) for x in batch.column("text")]
             longs = np.array(found, dtype=np.uint64).view(np.int64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(longs)], names=["doc_id", "fp"])
+            yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(longs)], names=[*kept, "fp"])
 
-    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, fp long")
+    return docs.mapInArrow(work, docs.select(*kept).schema.add("fp", "long"))
 
 
 def trie_links(groups: np.ndarray, fps: np.ndarray, max_bits: int) -> np.ndarray:
@@ -194,6 +195,15 @@ def linked_fingerprints(fps: DataFrame, max_bits: int = 4, cell_rows: int = CELL
     return celled.mapInArrow(work, "a long, b long").distinct()
 
 
+def _components(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """(fp, component, first) of all distinct fingerprints; ``first`` is the aggregate of each one's rows."""
+    distinct = prints.groupBy("fp").agg(first.alias("first")).checkpoint()
+    parts = connected_components(linked_fingerprints(distinct.select("fp"), max_bits))
+    return distinct.join(parts.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "component", F.coalesce("component", "fp")
+    )
+
+
 def near_duplicates(docs: DataFrame, max_bits: int = 4, shingle_words: int = 4) -> DataFrame:
     """Group texts whose fingerprints are linked within ``max_bits`` differing bits.
 
@@ -203,14 +213,28 @@ def near_duplicates(docs: DataFrame, max_bits: int = 4, shingle_words: int = 4)
     an empty table gives no rows; further columns of ``docs`` are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    parts = connected_components(linked_fingerprints(distinct.select("fp"), max_bits))
-    labelled = distinct.join(parts.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "component", F.coalesce("component", "fp")
-    )
-    firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    prints = fingerprints(docs.select("doc_id", "text"), shingle_words).checkpoint()
+    labelled = _components(prints, F.min("doc_id"), max_bits)
+    firsts = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
     member = labelled.join(firsts, "component").select("fp", "component_id")
     return prints.join(member, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_near_duplicate(docs: DataFrame, max_bits: int = 4, shingle_words: int = 4) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, that with the smallest id.
+
+    Rows are told apart by id and text together, so different texts stay though
+    they share an id or have none.
+    """
+    checkpoint_root(docs.sparkSession)
+    content = F.xxhash64("text")
+    prints = fingerprints(docs.select("doc_id", content.alias("content"), "text"), shingle_words).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content"))
+    chosen = _components(prints, first, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+    # The hash of a null id is a number too, so rows without an id are joined like any other.
+    chosen = chosen.select(F.xxhash64("first.doc_id").alias("_id"), F.col("first.content").alias("_content"))
+    keyed = docs.withColumn("_id", F.xxhash64("doc_id")).withColumn("_content", content)
+    kept = keyed.join(chosen, ["_id", "_content"], "left_semi").dropDuplicates(["_id", "_content"])
+    return kept.select(*docs.columns)

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from salesmart.llm import contamination, language, neighbours, packing, personal_data, repeats, simhash
 from salesmart.llm import token_counts, toxicity, url_rules
 from salesmart.llm.encoding import WordEncoder, read_tokenizer
@@ -61,6 +62,19 @@ def test_near_duplicates_equal_brute_force(spark):
         assert [int(found[k].fingerprint, 16) for k in range(len(texts))] == prints
 
 
+def test_only_near_duplicates_are_dropped_whatever_the_ids(spark):
+    a, b, c, d = (words(k, 300) for k in range(20, 24))
+    rows = [(5, a), (5, b), (5, b), (7, a), (None, c), (None, c), (None, d), (None, a), (3, f"{b} more")]
+    data = spark.createDataFrame([(k, t, "xa") for k, t in rows], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_one_near_duplicate(spark, data, "")
+    left = [(5, a), (3, f"{b} more"), (None, c), (None, d)]
+    assert kept.columns == data.columns and Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(left)
+    assert language.identify_languages(data).count() == len(rows)
+    items = spark.createDataFrame([(1, a), (2, c)], "item_id long, text string")
+    clean = contamination.decontaminate(data, items).collect()
+    assert Counter((r.doc_id, r.text) for r in clean) == Counter((k, t) for k, t in rows if t not in (a, c))
+
+
 def test_fingerprint_bits_are_majorities_of_spark_hashes(spark):
     text = "A b  C\td e\n"
     shingles = ["a b c d", "b c d e"]
