@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import (
     contamination,
     language,
+    mixing,
     neighbours,
     packing,
     personal_data,
@@ -16,6 +17,7 @@ from salesmart.llm import (
     token_counts,
     toxicity,
     url_rules,
+    vector_codes,
 )
 from salesmart.llm.encoding import read_tokenizer
 from salesmart.session import scratch_path
@@ -94,3 +96,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict by its URL."""
     return url_rules.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code of four bytes, with its error and that of its label."""
+    return vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 3, 1 and 2 in turn."""
+    copies = mixing.copies_to_take(read_table(spark, data_dir, "documents"), weights=(3, 1, 2))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return copies.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
