@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
+    alignment,
     contamination,
     language,
     mixing,
@@ -25,6 +26,8 @@ from salesmart.sources.tables import read_table
 
 #: The tokenizer that counts and packs the corpus.
 TOKENIZER = "byte_bpe_50k.json"
+#: The tokenizer whose tokens are matched with those.
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 
 #: Hosts (with their subdomains) and paths whose verdict is settled.
 URL_RULES = [
@@ -108,3 +111,9 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = mixing.copies_to_take(read_table(spark, data_dir, "documents"), weights=(3, 1, 2))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return copies.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens of two tokenizers match, and how usual the matches are."""
+    docs = read_table(spark, data_dir, "documents")
+    return alignment.align_tokenizers(docs, read_tokenizer(TOKENIZER), alignment.read_piece_model(OTHER_TOKENIZER))
