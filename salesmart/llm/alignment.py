@@ -15,13 +15,13 @@ from __future__ import annotations
 import hashlib
 import heapq
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby, repeat
+from itertools import chain, groupby, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import zstandard
 from pyspark import TaskContext
@@ -30,15 +30,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesmart.llm.batches import sums_by_row, text_slices
+from salesmart.llm.encoding import space_led_words
 from salesmart.session import scratch_path
 
 #: Buckets over which the first tokenizer's ids are dealt.  A bucket's pairs are held by one task.
 BUCKETS = 256
-#: Bytes of distinct words remembered between slices before the memory starts anew.
-MEMORY_BYTES = 32 << 20
-#: Neither tokenizer joins what stands before and after such a place.
-_WORD_START = re.compile(r"(?<=\S)(?= \S)")
+#: Distinct words remembered between slices before the memory starts anew.
+MEMORY_WORDS = 150_000
+#: Text that a task aligns at once.
+SLICE_BYTES = 2 << 20
+#: How a piece's name writes a space.
 _SPACE_SIGN = "▁"
+#: What follows an id in a written group: one of the same side, the other side, the next group, the next word.
+_SIGNS = [",", "|", ";", "\n"]
+#: A pair is one number, with the first id above this bit.
 _SIDE = 32
 
 _DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -74,7 +79,8 @@ class WordAligner:
     """Aligns both tokenizers' ids word by word; each distinct word is encoded once.
 
     ``learn`` numbers new words.  ``sizes`` then has a row for each: ids of both
-    sides, groups and links; ``links`` holds the links' pairs end to end.
+    sides, groups and links; ``links`` holds the links' pairs end to end, and
+    ``faithful`` tells whether both tokenizers give the word back unchanged.
     """
 
     def __init__(self, tokenizer_json: str, piece_model: bytes) -> None:
@@ -83,69 +89,93 @@ class WordAligner:
         self.first.no_padding()
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.first_tokens, self.second_tokens = _byte_level_tokens(self.first), _piece_tokens(self.second)
+        self.tokens = _byte_level_tokens(self.first), _piece_tokens(self.second)
+        self.lengths = [np.array([len(token) for token in tokens]) for tokens in self.tokens]
         names = (self.second.id_to_piece(k) for k in range(self.second.get_piece_size()))
         if any(_SPACE_SIGN in name.lstrip(_SPACE_SIGN) for name in names):
             raise ValueError("the second tokenizer has pieces that reach over a word's end")
+        #: Every id with each of the signs that can follow it.
+        self.written = [f"{k}{sign}" for k in range(max(map(len, self.tokens))) for sign in _SIGNS]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.bytes = 0
         self.groups: list[str] = []
         self.sizes = np.zeros((0, 4), dtype=np.int64)
         self.faithful = np.zeros(0, dtype=bool)
         self.links = np.zeros(0, dtype=np.int64)
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Number and align the words not met before; each starts with a space."""
-        new = [word for word in set(words) if word not in self.known]
-        if not new:
-            return
-        first = [found.ids for found in self.first.encode_batch_fast(new, add_special_tokens=False)]
-        second = self.second.encode([word[1:] for word in new], num_threads=1)
-        raw = [word.encode() for word in new]
-        faithful = np.array([
-            b"".join(map(self.first_tokens.__getitem__, a)) == b"".join(map(self.second_tokens.__getitem__, b)) == word
-            for a, b, word in zip(first, second, raw, strict=True)
-        ])
-        kept = [(a if good else [], b if good else []) for a, b, good in zip(first, second, faithful, strict=True)]
-        sizes, groups, links = self._aligned([a for a, _ in kept], [b for _, b in kept])
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        self.bytes += sum(map(len, raw))
-        self.groups += groups
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.faithful = np.concatenate([self.faithful, faithful])
-        self.links = np.concatenate([self.links, links])
+    def learn(self, words: list[str]) -> np.ndarray:
+        """The numbers of distinct words, each starting with a space; those not met before are aligned."""
+        if len(self.known) + len(words) > MEMORY_WORDS:
+            self.forget()
+        new = [word for word in words if word not in self.known]
+        if new:
+            first = [found.ids for found in self.first.encode_batch_fast(new, add_special_tokens=False)]
+            second = self.second.encode([word[1:] for word in new], num_threads=1)
+            faithful = self._given_back(new, first, second)
+            for k in np.flatnonzero(~faithful):
+                first[k], second[k] = [], []
+            sizes, groups, links = self._aligned(first, second)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            self.groups += groups
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.faithful = np.concatenate([self.faithful, faithful])
+            self.links = np.concatenate([self.links, links])
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def _given_back(self, words: list[str], *sides: list[list[int]]) -> np.ndarray:
+        """Which words both sides' ids stand for, byte by byte."""
+        raw = [word.encode() for word in words]
+        same = np.ones(len(words), dtype=bool)
+        for side, tokens in zip(sides, self.tokens, strict=True):
+            if b"".join([tokens[k] for ids in side for k in ids]) != b"".join(raw):
+                same &= [b"".join([tokens[k] for k in ids]) == word for ids, word in zip(side, raw, strict=True)]
+        # Where the whole is equal, words can only differ by what one leaves to the next.
+        lengths = np.fromiter(map(len, raw), np.int64, len(raw))
+        for side, length in zip(sides, self.lengths, strict=True):
+            ids, offsets = _flat(side)
+            same &= sums_by_row(length[ids], offsets) == lengths
+        return same
 
     def _aligned(self, first: list[list[int]], second: list[list[int]]) -> tuple[np.ndarray, list[str], np.ndarray]:
         """Sizes, written groups and links of words whose ids on both sides stand for the same bytes."""
-        a, b = (np.array([k for ids in side for k in ids], dtype=np.int64) for side in (first, second))
-        ends = []
-        for ids, tokens in ((a, self.first_tokens), (b, self.second_tokens)):
-            ends.append(np.cumsum(np.fromiter((len(tokens[k]) for k in ids.tolist()), np.int64, len(ids))))
-        end_a, end_b = ends
-        start_a, start_b = (np.r_[0, end][:-1] for end in ends)
+        (a, offset_a), (b, offset_b) = _flat(first), _flat(second)
+        end_a, end_b = (np.cumsum(length[ids]) for length, ids in zip(self.lengths, (a, b), strict=True))
+        start_a, start_b = np.r_[0, end_a][:-1], np.r_[0, end_b][:-1]
         # Ids of b that share bytes with each id of a.
         low = np.searchsorted(end_b, start_a, side="right")
         many = np.searchsorted(start_b, end_a, side="left") - low
-        steps = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        links = np.repeat(a, many) << _SIDE | b[np.repeat(low, many) + steps]
-
-        cut_a = np.flatnonzero(np.isin(end_a, end_b, assume_unique=True)) + 1
-        cut_b = np.flatnonzero(np.isin(end_b, end_a, assume_unique=True)) + 1
-        text_a, text_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        written = [
-            f"{','.join(text_a[i:j])}|{','.join(text_b[k:m])}"
-            for i, j, k, m in zip([0, *cut_a], cut_a, [0, *cut_b], cut_b, strict=False)
-        ]
-        offset_a, offset_b = (np.r_[0, np.cumsum([len(ids) for ids in side])] for side in (first, second))
-        of_group = np.searchsorted(cut_a, offset_a, side="right")
+        links = np.repeat(a, many) << _SIDE | b[_ranges(low, many)]
+
+        last_a, last_b = np.isin(end_a, end_b, assume_unique=True), np.isin(end_b, end_a, assume_unique=True)
+        cut_a, cut_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        # A group is written as its ids of a, then its ids of b.
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        written = np.zeros(len(a) + len(b), dtype=np.int64)
+        written[np.arange(len(a)) + np.r_[0, cut_b][group_a]] = a * len(_SIGNS) + last_a
+        ends_word = np.zeros(len(b), dtype=bool)
+        ends_word[offset_b[1:][np.diff(offset_b) > 0] - 1] = True
+        written[np.arange(len(b)) + cut_a[group_b]] = b * len(_SIGNS) + 2 * last_b + ends_word
+        texts = iter("".join([self.written[k] for k in written.tolist()]).split(_SIGNS[3]))
+        groups = [next(texts) if ids else "" for ids in second]
+
+        of_group = np.r_[0, np.cumsum(last_a)][offset_a]
         running = np.r_[0, np.cumsum(many)][offset_a]
-        groups = [";".join(written[i:j]) for i, j in zip(of_group[:-1], of_group[1:], strict=True)]
         return np.diff(np.stack([offset_a, offset_b, of_group, running], axis=1), axis=0), groups, links
 
 
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids end to end, and where each starts and ends."""
+    offsets = np.r_[0, np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))]
+    return np.fromiter(chain.from_iterable(lists), np.int64, offsets[-1]), offsets
+
+
+def _ranges(starts: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """The ``many`` numbers from each start on, end to end."""
+    return np.arange(many.sum()) + np.repeat(starts - np.cumsum(many) + many, many)
+
+
 @lru_cache(maxsize=1)
 def _worker_aligner(tokenizer_json: str, piece_model: bytes) -> WordAligner:
     """This process's aligner, kept from task to task with the words it has learnt."""
@@ -162,28 +192,27 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order and the sum of each one's values."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, values = keys[order], values[order]
     starts = np.flatnonzero(np.diff(keys, prepend=-1))
     return keys[starts], np.add.reduceat(values, starts) if len(starts) else values
 
 
-def _aligned_slice(aligner: WordAligner, texts: list[str | None]) -> tuple[list[tuple], tuple[np.ndarray, ...]]:
+def _aligned_slice(aligner: WordAligner, texts: pa.Array) -> tuple[list[tuple], tuple[np.ndarray, ...]]:
     """Each text's numbers and digest, and the slice's records in order of pair.
 
     The records are the distinct pairs, how many texts hold each, those texts'
     places in the slice, and how often each text holds the pair.
     """
-    if aligner.bytes > MEMORY_BYTES:
-        aligner.forget()
-    split = [_WORD_START.split(f" {text}") if text else [] for text in texts]
-    aligner.learn(word for words in split for word in words)
-    offsets = np.r_[0, np.cumsum([len(words) for words in split])]
-    words = np.fromiter((aligner.known[word] for words in split for word in words), np.int64, offsets[-1])
+    words, offsets = space_led_words(pc.fill_null(texts, ""))
+    first = np.zeros(len(words), dtype=bool)
+    first[offsets[:-1]] = True
+    words = pc.binary_join_element_wise(pc.if_else(pa.array(first), " ", ""), words, "").dictionary_encode()
+    words = aligner.learn(words.dictionary.to_pylist())[words.indices.to_numpy()]
     faithful = sums_by_row((~aligner.faithful[words]).astype(np.int64), offsets) == 0
     measures = sums_by_row(aligner.sizes[words], offsets) * faithful[:, None]
     digests = [
-        hashlib.sha256(";".join([aligner.groups[k] for k in words[a:b].tolist()]).encode()).hexdigest() if good and b > a else ""
+        hashlib.sha256(";".join([aligner.groups[k] for k in words[a:b].tolist()]).encode()).hexdigest() if good else ""
         for a, b, good in zip(offsets[:-1], offsets[1:], faithful, strict=True)
     ]
 
@@ -193,8 +222,7 @@ def _aligned_slice(aligner: WordAligner, texts: list[str | None]) -> tuple[list[
     held_words, times = np.unique(place[held] * number + words[held], return_counts=True)
     place, words = held_words // number, held_words % number
     starts, many = np.cumsum(aligner.sizes[:, 3]) - aligner.sizes[:, 3], aligner.sizes[words, 3]
-    steps = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-    links = aligner.links[np.repeat(starts[words], many) + steps]
+    links = aligner.links[_ranges(starts[words], many)]
     pairs, which = np.unique(links, return_inverse=True)
     records, times = _summed(which * len(texts) + np.repeat(place, many), np.repeat(times, many))
     holders = np.bincount(records // max(1, len(texts)), minlength=len(pairs))
@@ -220,8 +248,8 @@ def _write_runs(docs: DataFrame, tokenizer_json: str, piece_model: bytes, bucket
         run = TaskContext.get().partitionId()
         pairs, holders = np.zeros(0, np.int64), np.zeros(0, np.int64)
         names = [column.split()[0] for column in _DOCUMENT.split(", ")]
-        for part in text_slices(batches, "text"):
-            measures, records = _aligned_slice(aligner, part.column("text").to_pylist())
+        for part in text_slices(batches, "text", SLICE_BYTES):
+            measures, records = _aligned_slice(aligner, part.column("text"))
             ids = part.column("doc_id").to_pylist()
             documents = [dict(zip(names, (k, *row), strict=True)) for k, row in zip(ids, measures, strict=True)]
             row = {"run": run, "documents": documents, "bucket": None, "records": [_packed(x) for x in records]}

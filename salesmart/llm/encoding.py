@@ -70,6 +70,23 @@ def read_tokenizer(path: str) -> str:
         return source.read()
 
 
+def space_led_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts end to end, each with the space before it, and where each text starts and ends."""
+    runs = pc.match_substring_regex(texts, _BLANK_RUN).to_numpy(zero_copy_only=False)
+    lists = pc.split_pattern(pc.if_else(pa.array(runs), "", texts), " ")
+    offsets, words = list_offsets(lists), lists.flatten()
+    first = np.zeros(len(words), dtype=bool)
+    first[offsets[:-1]] = True
+    words = pc.binary_join_element_wise(pc.if_else(pa.array(first), "", " "), words, "")
+    if not runs.any():
+        return words, offsets
+    pieces = [
+        pa.array(_WORD_START.split(text.as_py()), pa.string()) if run else words.slice(a, b - a)
+        for text, run, a, b in zip(texts, runs, offsets[:-1], offsets[1:], strict=True)
+    ]
+    return pa.concat_arrays(pieces), np.r_[0, np.cumsum([len(p) for p in pieces])]
+
+
 class WordEncoder:
     """Encodes Arrow text arrays with one tokenizer, given as its file's content."""
 
@@ -130,22 +147,7 @@ class WordEncoder:
         return numbers
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The space-led words of all texts end to end, and where each text starts and ends."""
-        if not self.by_word:
-            return texts, np.arange(len(texts) + 1)
-        runs = pc.match_substring_regex(texts, _BLANK_RUN).to_numpy(zero_copy_only=False)
-        lists = pc.split_pattern(pc.if_else(pa.array(runs), "", texts), " ")
-        offsets, words = list_offsets(lists), lists.flatten()
-        first = np.zeros(len(words), dtype=bool)
-        first[offsets[:-1]] = True
-        words = pc.binary_join_element_wise(pc.if_else(pa.array(first), "", " "), words, "")
-        if not runs.any():
-            return words, offsets
-        pieces = [
-            pa.array(_WORD_START.split(text.as_py()), pa.string()) if run else words.slice(a, b - a)
-            for text, run, a, b in zip(texts, runs, offsets[:-1], offsets[1:], strict=True)
-        ]
-        return pa.concat_arrays(pieces), np.r_[0, np.cumsum([len(p) for p in pieces])]
+        return space_led_words(texts) if self.by_word else (texts, np.arange(len(texts) + 1))
 
     def _numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, offsets = self._words(pc.fill_null(texts, ""))
