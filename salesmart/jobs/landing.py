@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators import resends
+from salesmart.session import scratch_path
 from salesmart.sources import landing, tables
 
 
@@ -25,3 +27,10 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def inferred_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema inferred from every value of the landing lines."""
     return landing.inferred_schema(tables.landing_lines(spark, data_dir))
+
+
+def resent_file_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each re-sent file holds its original's lines; the differing lines are stored beside."""
+    copies = resends.line_copies(tables.landing_lines(spark, data_dir))
+    resends.changed_lines(copies).write.parquet(scratch_path(spark, "resent-lines"))
+    return resends.file_differences(copies)

@@ -481,14 +481,62 @@ SELECT p.day AS transaction_date, p.category_id, l.name AS category_name,
 FROM picked p JOIN listed l ON l.statement_id = p.statement_id AND l.id = p.category_id
 GROUP BY 1, 2, 3"""
 
-# The mean of the same weekday over the 12 weeks before November 2024.
-CATEGORY_DEMAND_FORECAST_SQL = f"""WITH {CURATED_CTE},
-demand AS (SELECT category_name, transaction_date AS day, sum(transaction_count) AS n FROM curated GROUP BY 1, 2),
-names AS (SELECT DISTINCT category_name FROM demand WHERE day < DATE '2024-11-01'),
-ahead AS (SELECT category_name, unnest(generate_series(DATE '2024-11-01', DATE '2024-11-30', INTERVAL 1 DAY))::DATE AS day FROM names)
-SELECT a.category_name, a.day AS transaction_date,
-       coalesce(sum(d.n) FILTER (WHERE d.day < DATE '2024-11-01'), 0) / 12.0::DOUBLE AS predicted,
-       coalesce(sum(d.n) FILTER (WHERE d.day = a.day), 0)::BIGINT AS actual
-FROM ahead a LEFT JOIN demand d ON d.category_name IS NOT DISTINCT FROM a.category_name
-  AND (d.day = a.day OR (d.day >= DATE '2024-11-01' - 84 AND d.day < DATE '2024-11-01' AND dayofweek(d.day) = dayofweek(a.day)))
-GROUP BY 1, 2"""
+SALES_SUBTOTALS_SQL = f"""WITH {CURATED_CTE},
+monthly AS (SELECT *, date_trunc('month', transaction_date)::DATE AS month FROM curated)
+SELECT CASE grouping(month, category_name) WHEN 0 THEN 'month_category' WHEN 1 THEN 'month' WHEN 2 THEN 'category' ELSE 'total' END AS level,
+       month, category_name, {MONEY_SUM.format(c='total_amount')} AS total_sales, sum(transaction_count)::BIGINT AS total_transactions
+FROM monthly GROUP BY GROUPING SETS ((month, category_name), (month), (category_name), ())"""
+
+MONTHLY_SALES_MATRIX_SQL = f"""WITH {CURATED_CTE}
+SELECT category_name, {', '.join(
+    f"{MONEY_SUM.format(c='total_amount').removesuffix('::DOUBLE')} FILTER (WHERE month(transaction_date) = {m})::DOUBLE AS sales_2024_{m:02}"
+    for m in range(1, 13)
+)}
+FROM curated WHERE transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY category_name"""
+
+UNUSUAL_SALES_DAYS_SQL = f"""WITH {CURATED_CTE},
+daily AS (
+  SELECT category_name, transaction_date AS day, coalesce({MONEY_SUM.format(c='total_amount')}, 0) AS sales
+  FROM curated WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+),
+names AS (SELECT category_name, min(day) AS first FROM daily GROUP BY 1),
+every AS (
+  SELECT category_name, unnest(generate_series(first, (SELECT max(day) FROM daily), INTERVAL 1 DAY))::DATE AS day FROM names
+),
+filled AS (
+  SELECT e.category_name, e.day, coalesce(d.sales, 0) AS sales
+  FROM every e LEFT JOIN daily d ON d.day = e.day AND d.category_name IS NOT DISTINCT FROM e.category_name
+),
+usual AS (
+  SELECT f.category_name, f.day, any_value(f.sales) AS sales, median(b.sales) AS usual, list(b.sales) AS recent
+  FROM filled f JOIN filled b ON b.category_name IS NOT DISTINCT FROM f.category_name AND b.day BETWEEN f.day - 28 AND f.day - 1
+  GROUP BY f.category_name, f.day HAVING count(*) = 28
+),
+spreads AS (SELECT *, list_median(list_transform(recent, lambda x: abs(x - usual))) AS spread FROM usual)
+SELECT category_name, day AS transaction_date, sales, usual, spread FROM spreads
+WHERE spread >= 0.01 AND abs(sales - usual) > 5 * spread"""
+
+CUSTOMER_PURCHASE_STREAKS_SQL = f"""
+WITH active AS (
+  SELECT customer_id, {DAY_SQL.format(c='date')} AS day, count(*) AS n
+  FROM transactions WHERE customer_id IS NOT NULL GROUP BY 1, 2 HAVING day IS NOT NULL
+),
+breaks AS (
+  SELECT *, CASE WHEN day - lag(day) OVER w <= 30 THEN 0 ELSE 1 END AS new_streak FROM active WINDOW w AS (PARTITION BY customer_id ORDER BY day)
+),
+numbered AS (SELECT *, sum(new_streak) OVER (PARTITION BY customer_id ORDER BY day) AS streak FROM breaks)
+SELECT customer_id, min(day) AS first_day, max(day) AS last_day, count(*)::BIGINT AS active_days, sum(n)::BIGINT AS transactions
+FROM numbered GROUP BY customer_id, streak"""
+
+RESENT_FILE_DIFFERENCES_SQL = """
+WITH lines AS (SELECT DISTINCT file_path, line_number, line FROM txn_lines),
+copies AS (
+  SELECT DISTINCT file_path, regexp_replace(file_path, '(^|/)resend/([^/]*)$', '\\1\\2') AS original
+  FROM lines WHERE regexp_matches(file_path, '(^|/)resend/[^/]*$')
+),
+counted AS (
+  SELECT c.file_path, l.line, count(*) FILTER (WHERE l.file_path = c.original) AS a, count(*) FILTER (WHERE l.file_path = c.file_path) AS b
+  FROM copies c JOIN lines l ON l.file_path IN (c.file_path, c.original) GROUP BY 1, 2
+)
+SELECT file_path, sum(least(a, b))::BIGINT AS same_lines, sum(greatest(a - b, 0))::BIGINT AS missing_lines, sum(greatest(b - a, 0))::BIGINT AS added_lines
+FROM counted GROUP BY file_path"""

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart.jobs.common import curated, enriched
-from salesmart.operators import customers, enrich, filters, quality, stats
-from salesmart.session import checkpoint_root
+from salesmart.operators import customers, enrich, filters, quality, reach, stats
+from salesmart.session import checkpoint_root, scratch_path
 from salesmart.sources import tables
 
 
@@ -91,9 +90,15 @@ def customer_spend_by_normal_id(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def sketched_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct customers per day as whole numbers, from mergeable sketches."""
-    estimated = stats.approx_distinct_customers_by_day(tables.transactions(spark, data_dir))
-    return estimated.withColumn("customers_estimate", F.round("customers_estimate").cast("bigint"))
+    """Distinct customers per day from a sketch with a relative standard error of 1%."""
+    return stats.sketched_customers_by_day(tables.transactions(spark, data_dir))
+
+
+def customers_reached_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many customers bought in the 30 days up to each day, from sketches stored per day."""
+    path = scratch_path(spark, "customer-sketches")
+    reach.store_daily_sketches(tables.transactions(spark, data_dir), path)
+    return reach.customers_reached(reach.read_daily_sketches(spark, path))
 
 
 def categories_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +110,14 @@ def categories_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-purchase month come back in each later month."""
     return customers.retention_cohorts(tables.transactions(spark, data_dir))
+
+
+def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three or more category names that at least 10% of the customers bought."""
+    checkpoint_root(spark)
+    return customers.frequent_sets(tables.transactions(spark, data_dir), tables.categories(spark, data_dir))
+
+
+def customer_purchase_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's periods of buying without a break of more than 30 days."""
+    return customers.purchase_streaks(tables.transactions(spark, data_dir))

@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.jobs.common import curated, enriched
-from salesmart.operators import curate, forecast, name_history, reports
+from salesmart.operators import curate, forecast, name_history, reports, unusual_days
 from salesmart.schemas import CURATED_COLUMNS
 from salesmart.session import checkpoint_root
 from salesmart.sources import tables
 
 START_2024 = dt.date(2024, 1, 1)
 FORECAST_START = dt.date(2024, 11, 1)
+BACKTEST_STARTS = [dt.date(2024, month, 1) for month in range(6, 12)]
 
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +121,25 @@ def totals_by_name_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected and actual transactions per category name and day of November 2024."""
-    return forecast.demand_forecast(curated(spark, data_dir), FORECAST_START)
+    found = forecast.demand_forecasts(curated(spark, data_dir), [FORECAST_START])
+    return found.select("category_name", "transaction_date", "predicted", "actual")
+
+
+def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts from the first of six months, beside what happened and a simple forecast."""
+    return forecast.demand_forecasts(curated(spark, data_dir), BACKTEST_STARTS)
+
+
+def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month and category name with subtotals for months, names and everything."""
+    return reports.sales_subtotals(curated(spark, data_dir))
+
+
+def monthly_sales_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of 2024: a row per category name, a column per month."""
+    return reports.monthly_sales_matrix(curated(spark, data_dir), 2024)
+
+
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a category name sold far more or less than in the four weeks before."""
+    return unusual_days.unusual_days(curated(spark, data_dir))

@@ -1,6 +1,6 @@
 """What customers buy together and whether they come back.
 
-Customer ids and category names compare as exact text.  Both reports first
+Customer ids and category names compare as exact text.  All reports first
 reduce the transactions to small sets per customer, partly before the shuffle,
 so a customer with very many rows costs a task no more than the categories or
 months there are.
@@ -8,6 +8,7 @@ months there are.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,15 @@ from salesmart.functions.dates import month_start, parse_day
 from salesmart.operators.enrich import sized_lookup
 
 
+def _customer_names(transactions: DataFrame, dim: DataFrame) -> DataFrame:
+    """The set of category names that each customer bought."""
+    bought = transactions.where(F.col("customer_id").isNotNull()).select("customer_id", "category_id").distinct()
+    named = bought.join(sized_lookup(dim), F.col("category_id") == F.col("_dim_id")).where(
+        F.col("category_name").isNotNull()
+    )
+    return named.groupBy("customer_id").agg(F.array_sort(F.collect_set("category_name")).alias("names"))
+
+
 def bought_together(transactions: DataFrame, dim: DataFrame) -> DataFrame:
     """Customers shared by each pair of category names, and how far that exceeds chance.
 
@@ -24,13 +34,8 @@ def bought_together(transactions: DataFrame, dim: DataFrame) -> DataFrame:
     the same set of names are counted together before pairs are formed.  Needs a
     checkpoint folder.
     """
-    bought = transactions.where(F.col("customer_id").isNotNull()).select("customer_id", "category_id").distinct()
-    named = bought.join(sized_lookup(dim), F.col("category_id") == F.col("_dim_id")).where(
-        F.col("category_name").isNotNull()
-    )
     baskets = (
-        named.groupBy("customer_id")
-        .agg(F.array_sort(F.collect_set("category_name")).alias("names"))
+        _customer_names(transactions, dim)
         .groupBy("names")
         .agg(F.count("*").alias("customers"))
         .checkpoint()
@@ -52,6 +57,50 @@ def bought_together(transactions: DataFrame, dim: DataFrame) -> DataFrame:
     return pairs.select("first_category", "second_category", "customers", (F.col("customers") / expected).alias("lift"))
 
 
+def frequent_sets(transactions: DataFrame, dim: DataFrame, percent: int = 10, least_size: int = 3) -> DataFrame:
+    """Sets of ``least_size`` or more category names that at least ``percent`` % of the customers bought all of.
+
+    Every such set has a row, also if it is part of a larger one.  Spark's frequent-pattern
+    trees count the sets, so none is formed that too few customers hold.  Needs a
+    checkpoint folder.
+    """
+    baskets = _customer_names(transactions, dim).select("names").checkpoint()
+    everyone = baskets.count()
+    if everyone == 0:
+        return baskets.select(F.col("names").alias("categories"), F.lit(0).cast("bigint").alias("customers"), F.lit(0.0).alias("share"))
+    # The share lies half a customer below the limit, where rounding can't move it past one.
+    least = -(-everyone * percent // 100)
+    model = FPGrowth(itemsCol="names", minSupport=(least - 0.5) / everyone, minConfidence=1.0).fit(baskets)
+    found = model.freqItemsets.where(F.size("items") >= least_size)
+    return found.select(
+        F.array_sort("items").alias("categories"),
+        F.col("freq").alias("customers"),
+        (F.col("freq") / F.lit(everyone)).alias("share"),
+    )
+
+
+def purchase_streaks(transactions: DataFrame, gap: int = 30) -> DataFrame:
+    """Each customer's periods of buying without a break of more than ``gap`` days.
+
+    Rows without a customer or a valid day do not count.  A customer's rows are first
+    counted per day, so one with very many rows costs a task no more than the days there are.
+    """
+    daily = transactions.where(F.col("customer_id").isNotNull()).groupBy("customer_id", parse_day("date").alias("day")).agg(
+        F.count("*").alias("transactions")
+    ).where(F.col("day").isNotNull())
+    in_order = Window.partitionBy("customer_id").orderBy("day")
+    after_break = F.coalesce(F.datediff("day", F.lag("day").over(in_order)) > gap, F.lit(True))
+    streaks = daily.withColumn("after_break", after_break.cast("int")).withColumn(
+        "streak", F.sum("after_break").over(in_order)
+    )
+    return streaks.groupBy("customer_id", "streak").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("*").alias("active_days"),
+        F.sum("transactions").alias("transactions"),
+    ).drop("streak")
+
+
 def retention_cohorts(transactions: DataFrame) -> DataFrame:
     """Customers of each first-purchase month who are active in each month after it.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start
 from salesmart.functions.money import money_sum
-from salesmart.operators.curate import from_date, with_avg_amount
+from salesmart.operators.curate import from_date, with_avg_amount, within_window
 
 
 def sales_by_category(curated: DataFrame) -> DataFrame:
@@ -200,6 +200,40 @@ def monthly_category_growth(curated: DataFrame) -> DataFrame:
     )
 
 
+def sales_subtotals(curated: DataFrame) -> DataFrame:
+    """Sales per month and category name, per month, per name and of everything, from one aggregation.
+
+    ``level`` says what a row totals: 'month_category', 'month', 'category' or 'total'.
+    A missing month or name is a group of its own in each level that groups by it, so
+    it is told from a subtotal by the level alone.
+    """
+    level = (
+        F.when(F.grouping("month") + F.grouping("category_name") == 2, "total")
+        .when(F.grouping("month") == 1, "category")
+        .when(F.grouping("category_name") == 1, "month")
+        .otherwise("month_category")
+    )
+    monthly = curated.select(
+        month_start("transaction_date").alias("month"), "category_name", "total_amount", "transaction_count"
+    )
+    totals = monthly.cube("month", "category_name").agg(
+        level.alias("level"),
+        money_sum("total_amount").alias("total_sales"),
+        F.sum("transaction_count").alias("total_transactions"),
+    )
+    return totals.select("level", "month", "category_name", "total_sales", "total_transactions")
+
+
+def monthly_sales_matrix(curated: DataFrame, year: int) -> DataFrame:
+    """Sales of one year with a row per category name and a column per month, whatever months have rows."""
+    first, last = dt.date(year, 1, 1), dt.date(year, 12, 31)
+    column = F.concat(F.lit("sales_"), F.date_format("transaction_date", "yyyy_MM"))
+    named = within_window(curated, (first, last)).withColumn("month_column", column)
+    # The names are given, so no pass over the data looks for the months there are.
+    columns = [f"sales_{year}_{month:02}" for month in range(1, 13)]
+    return named.groupBy("category_name").pivot("month_column", columns).agg(money_sum("total_amount"))
+
+
 def all_reports(curated: DataFrame) -> dict[str, DataFrame]:
     """The four sales reports by name, for one run over one curated table."""
     return {

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import parse_day
 from salesmart.functions.money import money_sum
 from salesmart.functions.text import upper_form
+from salesmart.operators.reach import customer_sketch
 
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
@@ -26,19 +27,26 @@ def distinct_customers_by_category(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("category_name").agg(F.count_distinct("customer_id").alias("customers"))
 
 
-# Binary logarithm of the sketch's size: a relative error of about 0.8%.
-SKETCH_BITS = 14
-
-
 def approx_distinct_customers_by_day(transactions: DataFrame) -> DataFrame:
     """Distinct customers per parsed day (the NULL day is one group), as a DOUBLE estimate.
 
     Each task sends one HyperLogLog sketch per day instead of its (day, customer)
     pairs; counts are exact for days with few customers.
     """
-    sketch = F.hll_sketch_agg("customer_id", F.lit(SKETCH_BITS))
+    estimate = F.hll_sketch_estimate(customer_sketch("customer_id"))
+    return transactions.groupBy(parse_day("date").alias("transaction_date")).agg(
+        estimate.cast("double").alias("customers_estimate")
+    )
+
+
+# Relative standard error of the HyperLogLog++ estimate.
+ESTIMATE_ERROR = 0.01
+
+
+def sketched_customers_by_day(transactions: DataFrame) -> DataFrame:
+    """Distinct customers per parsed day as a whole number, by a HyperLogLog++ sketch of stated error."""
     return transactions.groupBy(parse_day("date").alias("transaction_date")).agg(
-        F.hll_sketch_estimate(sketch).cast("double").alias("customers_estimate")
+        F.approx_count_distinct("customer_id", ESTIMATE_ERROR).alias("customers_estimate")
     )
 
 

@@ -87,7 +87,11 @@ CASES = {
     "customer_retention_cohorts": (quality.customer_retention_cohorts, sql.CUSTOMER_RETENTION_COHORTS_SQL, False),
     "once_counted_refresh": (refresh.once_counted_refresh, sql.ONCE_COUNTED_REFRESH_SQL, False),
     "totals_by_name_of_day": (reports.totals_by_name_of_day, sql.TOTALS_BY_NAME_OF_DAY_SQL, False),
-    "category_demand_forecast": (reports.category_demand_forecast, sql.CATEGORY_DEMAND_FORECAST_SQL, False),
+    "sales_subtotals": (reports.sales_subtotals, sql.SALES_SUBTOTALS_SQL, False),
+    "monthly_sales_matrix": (reports.monthly_sales_matrix, sql.MONTHLY_SALES_MATRIX_SQL, False),
+    "unusual_sales_days": (reports.unusual_sales_days, sql.UNUSUAL_SALES_DAYS_SQL, False),
+    "customer_purchase_streaks": (quality.customer_purchase_streaks, sql.CUSTOMER_PURCHASE_STREAKS_SQL, False),
+    "resent_file_differences": (landing.resent_file_differences, sql.RESENT_FILE_DIFFERENCES_SQL, False),
 }
 
 
