@@ -216,5 +216,6 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, least_share: float = LE
     """``docs`` without the documents that hold a benchmark item, told apart by their texts, not by their ids."""
     content = F.xxhash64("text")
     found = contaminated_documents(docs.select(content.alias("doc_id"), "text"), benchmark, least_share)
-    found = found.select(F.col("doc_id").alias("_content")).distinct()
-    return docs.withColumn("_content", content).join(found, "_content", "left_anti").select(*docs.columns)
+    found = found.select(F.col("doc_id").alias("content")).distinct()
+    keyed = docs.select(content.alias("content"), F.struct("*").alias("doc"))
+    return keyed.join(found, "content", "left_anti").select("doc.*")

@@ -147,6 +147,36 @@ def sample_excerpts(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[
     return [r["text"] for r in ordered], [r["lang"] for r in ordered]
 
 
+def _free_name(columns: list[str], name: str) -> str:
+    """``name``, or one made from it that no column has."""
+    while name.lower() in {column.lower() for column in columns}:
+        name = f"{name}_"
+    return name
+
+
+class _Judge:
+    """Predicts the languages of a table's rows with a model learnt from some of them."""
+
+    def __init__(self, docs: DataFrame, learn_from: Column | None) -> None:
+        labelled = docs if learn_from is None else docs.filter(learn_from)
+        self.model = docs.sparkSession.sparkContext.broadcast(train(*sample_excerpts(labelled)))
+        self.flag = _free_name(docs.columns, "lettered")
+
+    def lettered(self, docs: DataFrame, columns: list[str]) -> DataFrame:
+        """``columns`` of ``docs``, and whether the text has a letter."""
+        return docs.select(*columns, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(self.flag))
+
+    def __call__(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's language, score and whether it is rejected."""
+        known = batch.column(self.flag).to_numpy(zero_copy_only=False).astype(bool)
+        model = self.model.value
+        if model is None:
+            return np.full(len(known), "und", dtype=object), np.zeros(len(known)), np.ones(len(known), dtype=bool)
+        best, score = model.predict(batch.column("text"))
+        names = np.where(known, np.array(model.languages, dtype=object)[best], "und")
+        return names, np.where(known, score, 0.0), ~known | (score < model.least_score)
+
+
 def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> DataFrame:
     """Add lang_pred, score and rejected to every row of ``docs``.
 
@@ -157,28 +187,30 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
     texts whose calibrated score is too low to be one of the learnt languages.
     Columns of ``docs`` with these three names are replaced.
     """
-    labelled = docs if learn_from is None else docs.filter(learn_from)
-    shared = docs.sparkSession.sparkContext.broadcast(train(*sample_excerpts(labelled)))
+    judge = _Judge(docs, learn_from)
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
-    lettered = docs.select(*kept, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_lettered"))
     schema = docs.select(*kept).schema
     for name, kind in (("lang_pred", "string"), ("score", "double"), ("rejected", "boolean")):
         schema = schema.add(name, kind)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in text_slices(batches, "text", SCORED_BYTES):
-            known = batch.column("_lettered").to_numpy(zero_copy_only=False).astype(bool)
-            if model is None:
-                known = np.zeros(len(known), dtype=bool)
-                best, score = np.zeros(len(known), dtype=np.int64), np.zeros(len(known))
-            else:
-                best, score = model.predict(batch.column("text"))
-            names = np.array(model.languages if model else ("und",), dtype=object)
+            names, score, rejected = judge(batch)
             columns = [batch.column(c) for c in kept]
-            columns.append(pa.array(np.where(known, names[best], "und"), pa.string()))
-            columns.append(pa.array(np.where(known, score, 0.0)))
-            columns.append(pa.array(~known | (score < (model.least_score if model else 1))))
+            columns += [pa.array(names, pa.string()), pa.array(score), pa.array(rejected)]
             yield pa.record_batch(columns, names=schema.names)
 
-    return lettered.mapInArrow(work, schema)
+    return judge.lettered(docs, kept).mapInArrow(work, schema)
+
+
+def keep_known_languages(docs: DataFrame, learn_from: Column | None = None) -> DataFrame:
+    """``docs`` without the rows that ``identify_languages`` rejects, with all columns as they are."""
+    judge = _Judge(docs, learn_from)
+    kept = docs.columns
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", SCORED_BYTES):
+            *_, rejected = judge(batch)
+            yield batch.select(kept).filter(pa.array(~rejected))
+
+    return judge.lettered(docs, kept).mapInArrow(work, docs.schema)

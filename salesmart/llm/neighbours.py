@@ -4,6 +4,10 @@ Vectors are dealt over shards, and each shard gets a directed graph: a greedy
 search from the entry proposes neighbours for each new vector, and relaxed
 distance pruning keeps those that lead in different directions.  Queries walk
 every shard's graph with a beam, and the shards' finds are merged by exact score.
+
+Graphs are built on directions alone, since a few long vectors would otherwise
+hide the differences of all others.  A shard holds vectors of about one length, so
+the nearest directions in it have the largest products, too.
 """
 
 from __future__ import annotations
@@ -15,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.session import checkpoint_root
 
 #: Vectors of a shard, and queries that walk it in one task.
 SHARD_ROWS, BLOCK_QUERIES = 10_000, 20_000
 #: Edges of a node, width of the beam, and how much farther a detour may be to replace an edge.
 DEGREE, BEAM, RELAXED = 32, 96, 1.2
+#: The longest vector of a shard is at most about this many times as long as the shortest.
+LENGTH_RANGE = 1.25
 #: Nodes widened at each step of a walk, and walks made side by side.
 WIDENED, SIDE_BY_SIDE = 4, 512
 
@@ -122,17 +129,22 @@ def build_graph(points: np.ndarray) -> np.ndarray:
     return edges
 
 
-def _lifted(vectors: np.ndarray) -> np.ndarray:
-    """Add a coordinate that gives all vectors one length: then the nearest has the largest product."""
-    squares = np.einsum("nd,nd->n", vectors, vectors)
-    scale = math.sqrt(squares.max()) or 1.0
-    lift = np.sqrt(np.maximum(0, 1 - squares / scale**2))
-    return np.concatenate([vectors / scale, lift[:, None]], axis=1).astype(np.float32)
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Scale each vector to length 1."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
+
+
+def _length_band() -> Column:
+    """A whole number that is the same for vectors of about one length; that of length 1 is 0."""
+    largest = F.array_max(F.transform("embedding", F.abs))
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
+    return F.round((F.log(largest) + F.log(squares) / 2) / math.log(LENGTH_RANGE)).cast("int")
 
 
-def _each_below(number: int) -> Column:
+def _each_below(number: Column) -> Column:
     """One row for each of 0 to ``number`` - 1."""
-    return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+    return F.explode(F.sequence(F.lit(0), number - 1))
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -142,10 +154,11 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 def _graph_of_shard(shard: pa.Table) -> pa.Table:
     shard = shard.sort_by("first_id")
-    edges = build_graph(_lifted(_matrix(shard["embedding"])))
-    names = ["size", "shard", "place", "embedding", "vec_ids", "edges"]
+    edges = build_graph(_directions(_matrix(shard["embedding"])))
+    names = ["size", "band", "shard", "place", "embedding", "vec_ids", "edges"]
     columns = [
         shard["size"],
+        shard["band"],
         shard["shard"],
         pa.array(np.arange(len(shard))),
         shard["embedding"].cast(pa.list_(pa.float64())),
@@ -171,38 +184,40 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     held = usable.withColumn("copy", F.dense_rank().over(copies)).filter(F.col("copy") <= k + 1)
     nodes = held.groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("vec_ids"))
-    nodes = nodes.withColumns({"size": F.size("embedding"), "first_id": F.get("vec_ids", F.lit(0))}).checkpoint()
-    shards = max(1, math.ceil(nodes.count() / SHARD_ROWS))
+    nodes = nodes.select(
+        F.size("embedding").alias("size"), F.get("vec_ids", F.lit(0)).alias("first_id"), "vec_ids",
+        F.col("embedding").cast("array<double>").alias("embedding"),
+    ).withColumn("band", _length_band()).checkpoint()
+    # One row for each length and size of vectors there is.
+    shards = nodes.groupBy("size", "band").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("shards"))
+    shards = broadcast_if_small(shards.checkpoint())
     asked = usable.filter(queries).distinct()
     blocks = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
 
     graph_schema = (
-        "size int, shard int, place long, embedding array<double>, vec_ids array<long>, edges array<long>"
-    )
-    dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("first_id"), F.lit(shards)).cast("int")).withColumn(
-        "embedding", F.col("embedding").cast("array<double>")
+        "size int, band int, shard int, place long, embedding array<double>, vec_ids array<long>, edges array<long>"
     )
-    graphs = dealt.groupBy("size", "shard").applyInArrow(_graph_of_shard, graph_schema).checkpoint()
+    shard = F.pmod(F.xxhash64("first_id"), F.col("shards")).cast("int")
+    dealt = nodes.join(shards, ["size", "band"]).withColumn("shard", shard).drop("shards")
+    graphs = dealt.groupBy("size", "band", "shard").applyInArrow(_graph_of_shard, graph_schema).checkpoint()
 
-    walked = graphs.withColumn("block", _each_below(blocks))
+    walked = graphs.withColumn("block", _each_below(F.lit(blocks)))
     asked = asked.select(
         F.size("embedding").alias("size"), F.col("vec_id").alias("query_id"),
         F.col("embedding").cast("array<double>").alias("embedding"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), _each_below(shards).alias("shard"),
-    )
+        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
+    ).join(shards, "size").withColumn("shard", _each_below(F.col("shards"))).drop("shards")
 
     def walk(graph: pa.Table, asked: pa.Table) -> pa.Table:
         found: list[tuple] = []
         if len(graph) and len(asked):
             graph = graph.sort_by("place")
             stored, edges = _matrix(graph["embedding"]), _matrix(graph["edges"]).astype(np.int64)
-            points, wanted = _lifted(stored), _matrix(asked["embedding"])
+            points, wanted = _directions(stored), _matrix(asked["embedding"])
             ids = graph["vec_ids"].to_pylist()
             for start in range(0, len(asked), SIDE_BY_SIDE):
                 some = wanted[start : start + SIDE_BY_SIDE]
-                lengths = np.linalg.norm(some, axis=1, keepdims=True)
-                lifted = np.concatenate([some / lengths, np.zeros((len(some), 1))], axis=1)
-                places, _ = beam_search(points, edges, lifted.astype(np.float32), beam=max(BEAM, 2 * k))
+                places, _ = beam_search(points, edges, _directions(some), beam=max(BEAM, 2 * k))
                 scores = np.einsum("qkd,qd->qk", stored[places], some)
                 scores[places < 0] = -np.inf
                 best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
@@ -217,7 +232,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["query_id", "vec_id", "score"])
 
-    keys = ("size", "shard", "block")
+    keys = ("size", "band", "shard", "block")
     pairs = walked.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(
         walk, "query_id long, vec_id long, score double"
     )

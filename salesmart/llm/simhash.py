@@ -234,7 +234,7 @@ def keep_one_near_duplicate(docs: DataFrame, max_bits: int = 4, shingle_words: i
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content"))
     chosen = _components(prints, first, max_bits).groupBy("component").agg(F.min("first").alias("first"))
     # The hash of a null id is a number too, so rows without an id are joined like any other.
-    chosen = chosen.select(F.xxhash64("first.doc_id").alias("_id"), F.col("first.content").alias("_content"))
-    keyed = docs.withColumn("_id", F.xxhash64("doc_id")).withColumn("_content", content)
-    kept = keyed.join(chosen, ["_id", "_content"], "left_semi").dropDuplicates(["_id", "_content"])
-    return kept.select(*docs.columns)
+    chosen = chosen.select(F.xxhash64("first.doc_id").alias("id"), F.col("first.content").alias("content"))
+    # Rows are carried whole, so none of their columns can clash with the keys.
+    keyed = docs.select(F.xxhash64("doc_id").alias("id"), content.alias("content"), F.struct("*").alias("doc"))
+    return keyed.join(chosen, ["id", "content"], "left_semi").dropDuplicates(["id", "content"]).select("doc.*")

@@ -281,6 +281,29 @@ def test_neighbours_reach_the_recall_and_skip_unusable_vectors(spark):
     assert hits >= 0.95 * 10 * len(found)
 
 
+@pytest.mark.parametrize("lengths", ["natural", "equal", "one long", "spread"])
+def test_neighbours_are_found_whatever_the_vectors_lengths(spark, lengths):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(2500, 64))
+    if lengths != "natural":
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if lengths == "one long":
+        vectors[11] *= 10_000
+    if lengths == "spread":
+        vectors *= rng.lognormal(0, 1, (2500, 1))
+    data = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(data, F.col("vec_id") % 50 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query in range(0, 2500, 50):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert len(found[query]) == 20
+        hits += len(found[query] & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.95 * 20 * 50
+
+
 def test_toxicity_is_learnt_and_naming_a_group_is_not_toxic(spark):
     rng = random.Random(6)
     texts = [words(k, 12) for k in range(600)]
@@ -347,6 +370,38 @@ def test_changed_benchmark_items_are_found_whatever_changed(spark):
     assert all(0.8 <= r.share <= 1 for r in found)
 
 
+def test_pipeline_keeps_columns_of_any_name(spark):
+    """Every stage but the last returns its input's columns and their values."""
+    clashing = ["score", "rejected", "lang_pred", "lettered", "_lettered", "_id", "_content", "id", "content", "doc", "fp"]
+    schema = "doc_id long, text string, lang string, " + ", ".join(f"{name} string" for name in clashing)
+    speech = {"aa": "der die und nicht ein haus", "bb": "the and not one house with", "cc": "que los una casa pero con"}
+    rng = random.Random(4)
+    texts = [
+        (" ".join(rng.choice(speech[lang].split()) + rng.choice("aeiou") for _ in range(60)), lang)
+        for lang in speech for _ in range(40)
+    ]
+    item = "a benchmark question that is long enough to be found in other texts again"
+    texts += [texts[0], (f"{texts[1][0]} {item}", "aa"), ("12 34 !", "aa"), (None, None), (f"{' '.join(speech['bb'].split() * 7)} write to jo@example.com", "bb")]
+    values = [f"kept {name}" for name in clashing]
+    folder = scratch_path(spark, "pipeline-input")
+    spark.createDataFrame([(k, *row, *values) for k, row in enumerate(texts)], schema).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+
+    docs, ids = spark.read.parquet(f"{folder}/documents.parquet"), []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+        assert docs.schema.names == [*["doc_id", "text", "lang"], *clashing]
+        rows = docs.collect()
+        assert all(list(r)[3:] == values for r in rows)
+        ids.append({r.doc_id for r in rows})
+    assert ids[0] == set(range(125)) - {122, 123}
+    assert ids[1] == ids[0] - {120}
+    assert ids[2] == ids[3] == ids[1] - {121}
+    assert next(r.text for r in rows if r.doc_id == 124).endswith("write to <EMAIL>")
+    packed = corpus_pipeline.run(spark, folder).collect()
+    assert {r.doc_id for r in packed} == ids[3]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = docs(spark, ["a"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
