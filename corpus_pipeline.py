@@ -20,8 +20,7 @@ from salesmart.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those that are in none of the known languages."""
-    found = language.identify_languages(docs).filter("NOT rejected")
-    return found.select(*docs.columns)
+    return language.keep_known_languages(docs)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
