@@ -38,7 +38,10 @@ def daily_category_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         curated_path=scratch_path(spark, "curated"),
         dimension=view,
     )
-    report = refresh.run_daily_refresh(spark, settings)
+    try:
+        report = refresh.run_daily_refresh(spark, settings)
+    finally:
+        spark.catalog.dropTempView(view)
     print(report.summary())
     return report.curated
 

@@ -18,16 +18,29 @@ from salesmart.functions.money import money_sum
 from salesmart.operators.curate import from_date, with_avg_amount, within_window
 
 
+def _by_name(curated: DataFrame) -> DataFrame:
+    return curated.groupBy("category_name").agg(
+        money_sum("total_amount").alias("total_sales"),
+        F.sum("transaction_count").alias("total_transactions"),
+    )
+
+
+def _by_day(curated: DataFrame) -> DataFrame:
+    return curated.groupBy("transaction_date").agg(
+        money_sum("total_amount").alias("daily_total"),
+        F.sum("transaction_count").alias("daily_transactions"),
+    )
+
+
+def _by_month(curated: DataFrame) -> DataFrame:
+    return curated.groupBy(month_start("transaction_date").alias("month"), "category_name").agg(
+        money_sum("total_amount").alias("monthly_sales")
+    )
+
+
 def sales_by_category(curated: DataFrame) -> DataFrame:
     """Total sales and transactions per category name, highest sales first."""
-    return (
-        curated.groupBy("category_name")
-        .agg(
-            money_sum("total_amount").alias("total_sales"),
-            F.sum("transaction_count").alias("total_transactions"),
-        )
-        .orderBy(F.col("total_sales").desc_nulls_last(), F.col("category_name").asc_nulls_last())
-    )
+    return _by_name(curated).orderBy(F.col("total_sales").desc_nulls_last(), F.col("category_name").asc_nulls_last())
 
 
 def category_total_sales(curated: DataFrame) -> DataFrame:
@@ -49,26 +62,15 @@ def daily_sales_trend(curated: DataFrame, start: dt.date | None = dt.date(2024,
     rows = from_date(curated, start) if start is not None else curated.where(
         F.col("transaction_date").isNotNull()
     )
-    return (
-        rows.groupBy("transaction_date")
-        .agg(
-            money_sum("total_amount").alias("daily_total"),
-            F.sum("transaction_count").alias("daily_transactions"),
-        )
-        .orderBy("transaction_date")
-    )
+    return _by_day(rows).orderBy("transaction_date")
 
 
 def monthly_category_sales(curated: DataFrame) -> DataFrame:
     """Sales per month and category name; every category of every month is listed."""
-    return (
-        curated.groupBy(month_start("transaction_date").alias("month"), "category_name")
-        .agg(money_sum("total_amount").alias("monthly_sales"))
-        .orderBy(
-            F.col("month").asc_nulls_last(),
-            F.col("monthly_sales").desc_nulls_last(),
-            F.col("category_name").asc_nulls_last(),
-        )
+    return _by_month(curated).orderBy(
+        F.col("month").asc_nulls_last(),
+        F.col("monthly_sales").desc_nulls_last(),
+        F.col("category_name").asc_nulls_last(),
     )
 
 
@@ -111,8 +113,7 @@ def report_total_reconciliation(curated: DataFrame) -> DataFrame:
     """One row checking that category, month and day reports share the grand total.
 
     The report totals are computed by one aggregation over a labelled
-    union of the reports' rows (no join between one-row results), and
-    Spark reuses the curated shuffle shared by the reports' plans.
+    union of the reports' unsorted rows (no join between one-row results).
     """
     def labelled(df: DataFrame, measure: str, value: str, count: str | None = None) -> DataFrame:
         return df.select(
@@ -123,12 +124,9 @@ def report_total_reconciliation(curated: DataFrame) -> DataFrame:
 
     parts = (
         labelled(curated, "curated_total", "total_amount", "transaction_count")
-        .unionByName(labelled(sales_by_category(curated), "by_category", "total_sales"))
-        .unionByName(labelled(monthly_category_sales(curated), "by_month", "monthly_sales"))
-        .unionByName(labelled(daily_sales_trend(curated, start=None), "by_day", "daily_total"))
-        .unionByName(
-            labelled(curated.where(F.col("transaction_date").isNull()), "by_day", "total_amount")
-        )
+        .unionByName(labelled(_by_name(curated), "by_category", "total_sales"))
+        .unionByName(labelled(_by_month(curated), "by_month", "monthly_sales"))
+        .unionByName(labelled(_by_day(curated), "by_day", "daily_total"))
     )
 
     def total(measure: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from salesmart.jobs import reports
+from salesmart.jobs import landing, refresh, reports
 from salesmart.plans.sinks import write_curated
 from salesmart.session import scratch_path
 from salesmart.sources.curated import read_curated
@@ -101,3 +101,12 @@ def test_dimension_over_the_bound_is_joined_by_shuffle(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" in over and "BroadcastHashJoin" not in over
     assert "BroadcastHashJoin" in under
+
+
+def test_repeated_listings_are_removed_without_a_sort(spark, small_dir):
+    for report in (landing.late_line_report, refresh.late_restatement_report):
+        assert "SortAggregate" not in plan(report(spark, small_dir))
+
+
+def test_reconciliation_does_not_sort_the_reports(spark, small_dir):
+    assert "rangepartitioning" not in plan(reports.report_total_reconciliation(spark, small_dir))

@@ -15,6 +15,7 @@ from salesmart.plans import catalog, refresh
 from salesmart.plans.sinks import write_curated
 from salesmart.schemas import CURATED
 from salesmart.session import scratch_path
+from salesmart.sources import landing
 from salesmart.sources.result_pages import completeness
 
 GOOD = '{"amount": 1.5, "category_id": 7}'
@@ -107,3 +108,11 @@ def test_totals_precede_the_join_and_repeat_with_repeated_categories(spark):
     }
     plan = totals._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("Join") < plan.rindex("Aggregate")
+
+
+def test_no_line_can_pass_for_an_object_and_its_end(spark):
+    # Made up for the test: text after the object that imitates how lines are framed.
+    line = '{"transaction_id":"T1"},{"_end_of_line":true}] junk'
+    lines = spark.createDataFrame([("raw/a.json", 1, None, line)], "file_path string, line_number long, arrived_at timestamp, line string")
+    row = landing.scan(lines).first()
+    assert row.corrupt and row.transaction_id is None
