@@ -540,3 +540,23 @@ counted AS (
 )
 SELECT file_path, sum(least(a, b))::BIGINT AS same_lines, sum(greatest(a - b, 0))::BIGINT AS missing_lines, sum(greatest(b - a, 0))::BIGINT AS added_lines
 FROM counted GROUP BY file_path"""
+
+CATEGORY_NAME_HISTORY_SQL = f"""WITH {PAGES_CTE},
+statements AS (
+  SELECT started_at, max(statement_id) AS statement_id, row_number() OVER (ORDER BY started_at) AS place
+  FROM completeness WHERE complete GROUP BY started_at
+),
+listed AS (
+  SELECT d.id, s.place, coalesce(list_sort(list(DISTINCT d.name) FILTER (WHERE d.name IS NOT NULL)), []::VARCHAR[]) AS names
+  FROM decoded d JOIN statements s USING (statement_id) WHERE d.id IS NOT NULL GROUP BY ALL
+),
+numbered AS (SELECT *, place - row_number() OVER (PARTITION BY id, names ORDER BY place) AS run FROM listed),
+runs AS (SELECT id, names, min(place) AS first_place, max(place) AS last_place FROM numbered GROUP BY id, names, run)
+SELECT r.id, f.started_at AS valid_from, n.started_at AS valid_to, r.names
+FROM runs r JOIN statements f ON f.place = r.first_place LEFT JOIN statements n ON n.place = r.last_place + 1"""
+
+# Two neighbouring ids may share the character between them, so the text is gone through twice.
+_ERASED = "regexp_replace({c}, '(^|[^A-Za-z0-9])[Cc][Uu][Ss][Tt]9990000002($|[^A-Za-z0-9])', '\\1ERASED\\2', 'g')"
+
+CUSTOMER_ERASURE_SQL = f"""
+SELECT DISTINCT file_path, line_number, {_ERASED.format(c=_ERASED.format(c='line'))} AS line FROM txn_lines"""

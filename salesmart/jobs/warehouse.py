@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import dimension
+from salesmart.operators import dimension, name_history
 from salesmart.sources import result_pages, tables
 
 
@@ -32,3 +32,8 @@ def dimension_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched versus stored dimension, id by id."""
     fetched = result_pages.dimension_from_latest(tables.result_pages(spark, data_dir))
     return dimension.drift(fetched, tables.categories(spark, data_dir))
+
+
+def category_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each category was added, renamed or removed, as periods with the same names."""
+    return name_history.name_periods(tables.result_pages(spark, data_dir))

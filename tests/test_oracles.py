@@ -71,6 +71,7 @@ CASES = {
         False,
     ),
     "dimension_drift_report": (warehouse.dimension_drift_report, sql.DIMENSION_DRIFT_REPORT_SQL, False),
+    "category_name_history": (warehouse.category_name_history, sql.CATEGORY_NAME_HISTORY_SQL, False),
     "category_sales_share": (reports.category_sales_share, sql.CATEGORY_SALES_SHARE_SQL, False),
     "approx_distinct_customers_by_day": (
         quality.approx_distinct_customers_by_day,
