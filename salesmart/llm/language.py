@@ -4,12 +4,16 @@ A text is the average of the embeddings of its words' hashed letter groups.
 Embeddings and output layer are trained by stochastic gradient descent in
 numpy on a bounded sample; because the model is linear, every bucket's share of
 each language's logit is computed once, and a text is scored by adding shares.
+
+The softmax always favours some language, so it can't tell an unknown one.  A text is
+rejected if its letter groups are too rare in every language; how rare is too rare is
+learnt by treating each language in turn as an unknown one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,30 +29,46 @@ BUCKETS, WIDTH, GROUPS = 1 << 15, 16, (2, 3, 4)
 SCORED_BYTES = 2 << 20
 #: Training sample: about so many excerpts per language, of so many characters, and most languages.
 SAMPLE_ROWS, SAMPLE_CHARS, MAX_LANGUAGES = 1500, 400, 500
-#: Share of rightly recognised calibration excerpts that rejection may cost.
+#: Share of the calibration excerpts that rejection may cost.
 REJECTED_SHARE = 0.001
+#: Share of the texts in an unknown language that is to be rejected where that costs no more known ones.
+UNKNOWN_SHARE = 0.95
+#: Usual letter groups that every text is taken to have besides its own, so that a few odd words reject no text.
+USUAL_GROUPS = 60
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Logit shares by bucket (last row: none), the languages, and the calibration."""
+    """The languages and, by bucket (last row: none), their logit shares and the logarithms of their frequencies."""
 
     languages: tuple[str, ...]
     shares: np.ndarray
+    frequencies: np.ndarray
     bias: np.ndarray
-    temperature: float
-    least_score: float
-
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Best language's number and its calibrated probability for each text."""
-        logits = (_averages(texts, self.shares) + self.bias) / self.temperature
+    temperature: float = 1.0
+    #: Each language's usual average frequency, and how far a known text may lie below it.
+    usual: np.ndarray | float = 0.0
+    least: float = -np.inf
+
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's logits, and how far its letter groups are from each language's usual frequency."""
+        totals, counts = _sums(texts, np.hstack([self.shares, self.frequencies]))
+        logits = totals[:, : len(self.languages)] / np.maximum(counts, 1) + self.bias
+        surplus = totals[:, len(self.languages) :] - counts * self.usual
+        return logits, surplus / (counts + USUAL_GROUPS)
+
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Best language's number, its calibrated probability, and whether the text is in a known language."""
+        logits, nearness = self.measure(texts)
+        logits /= self.temperature
         logits -= logits.max(axis=1, keepdims=True)
         odds = np.exp(logits)
-        return logits.argmax(axis=1), odds.max(axis=1) / odds.sum(axis=1)
+        best = logits.argmax(axis=1)
+        return best, odds.max(axis=1) / odds.sum(axis=1), nearness.max(axis=1) >= self.least
 
 
-def _averages(texts: pa.Array, table: np.ndarray) -> np.ndarray:
-    """Average of ``table``'s rows over the letter groups of each text."""
+def _sums(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of ``table``'s rows over the letter groups of each text, and the number of groups as a column."""
     words, codes, offsets = numbered_words(texts)
     groups = LetterGroups(words, len(table) - 1)
     totals = np.zeros((len(words), table.shape[1] + 1))
@@ -57,7 +77,17 @@ def _averages(texts: pa.Array, table: np.ndarray) -> np.ndarray:
         totals[:, :-1] += sums_by_row(table[buckets], groups.offsets)
         totals[:, -1] += sums_by_row((buckets < groups.buckets).astype(np.int64), groups.offsets)
     by_text = sums_by_row(totals[codes], offsets)
-    return by_text[:, :-1] / np.maximum(by_text[:, -1:], 1)
+    return by_text[:, :-1], by_text[:, -1:]
+
+
+def _frequencies(bags: list[np.ndarray], target: np.ndarray, languages: int) -> np.ndarray:
+    """Logarithm of each bucket's share of each language's letter groups, smoothed; the last row is zero."""
+    counts = np.zeros((BUCKETS + 1, languages))
+    for bag, language in zip(bags, target, strict=True):
+        counts[:, language] += np.bincount(bag, minlength=BUCKETS + 1)
+    logs = np.log((counts + 0.1) / (counts.sum(axis=0) + 0.1 * BUCKETS))
+    logs[-1] = 0
+    return logs
 
 
 def _bags(texts: list[str]) -> list[np.ndarray]:
@@ -106,29 +136,35 @@ def train(texts: list[str], labels: list[str], epochs: int = 8, rate: float = 0.
             output -= now * mean.T @ error
             bias -= now * error.mean(axis=0)
             np.subtract.at(embeddings, ids, np.repeat(back, sizes, axis=0))
-    model = LanguageModel(languages, embeddings @ output, bias, 1.0, 0.0)
+    frequencies = _frequencies([bags[r] for r in learnt], target[learnt], len(languages))
+    model = LanguageModel(languages, embeddings @ output, frequencies, bias)
     return _calibrate(model, [texts[r] for r in checked], target[checked])
 
 
 def _calibrate(model: LanguageModel, texts: list[str], target: np.ndarray) -> LanguageModel:
-    """Choose the temperature by likelihood and the least score by the right answers it costs."""
+    """Choose the temperature by likelihood, and the limit of rejection by leaving out each language in turn."""
     if not texts:
         return model
-    logits = _averages(pa.array(texts, pa.string()), model.shares) + model.bias
+    column, rows = pa.array(texts, pa.string()), np.arange(len(texts))
+    logits, _ = model.measure(column)
 
     def loss(temperature: float) -> float:
         scaled = logits / temperature
         scaled -= scaled.max(axis=1, keepdims=True)
-        return float(np.mean(np.log(np.exp(scaled).sum(axis=1)) - scaled[np.arange(len(target)), target]))
-
-    temperature = min(np.geomspace(0.05, 20, 61), key=loss)
-    calibrated = LanguageModel(model.languages, model.shares, model.bias, float(temperature), 0.0)
-    best, scores = calibrated.predict(pa.array(texts, pa.string()))
-    right = np.sort(scores[best == target])
-    least = float(right[int(len(right) * REJECTED_SHARE)]) if len(right) else 0.0
-    # Excerpts never show every clean text: only near-even odds between the languages are rejected.
-    least = min(least, 1.5 / len(model.languages))
-    return LanguageModel(model.languages, model.shares, model.bias, float(temperature), least)
+        return float(np.mean(np.log(np.exp(scaled).sum(axis=1)) - scaled[rows, target]))
+
+    totals, counts = _sums(column, model.frequencies)
+    own = np.zeros((len(model.languages), 2))
+    np.add.at(own, target, np.column_stack([totals[rows, target], counts[:, 0]]))
+    # A language without calibration excerpts is taken to be like the others.
+    usual = np.where(own[:, 1] > 0, own[:, 0] / np.maximum(own[:, 1], 1), own[:, 0].sum() / max(own[:, 1].sum(), 1))
+    model = replace(model, temperature=float(min(np.geomspace(0.05, 20, 61), key=loss)), usual=usual)
+    if len(model.languages) < 2:
+        return model
+    _, nearness = model.measure(column)
+    known = np.quantile(nearness.max(axis=1), REJECTED_SHARE)
+    nearness[rows, target] = -np.inf
+    return replace(model, least=float(min(known, np.quantile(nearness.max(axis=1), UNKNOWN_SHARE))))
 
 
 def sample_excerpts(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], list[str]]:
@@ -172,9 +208,9 @@ class _Judge:
         model = self.model.value
         if model is None:
             return np.full(len(known), "und", dtype=object), np.zeros(len(known)), np.ones(len(known), dtype=bool)
-        best, score = model.predict(batch.column("text"))
+        best, score, familiar = model.predict(batch.column("text"))
         names = np.where(known, np.array(model.languages, dtype=object)[best], "und")
-        return names, np.where(known, score, 0.0), ~known | (score < model.least_score)
+        return names, np.where(known, score, 0.0), ~(known & familiar)
 
 
 def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> DataFrame:
@@ -184,7 +220,7 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
     ``learn_from`` selects (all by default) and predicts from whole texts alone.
     A null text or one without a letter is ``und`` with score 0, as is every
     text if there is nothing to learn from.  ``rejected`` marks ``und`` and
-    texts whose calibrated score is too low to be one of the learnt languages.
+    texts whose letter groups are too rare in every learnt language; with a single language to learn from, only ``und``.
     Columns of ``docs`` with these three names are replaced.
     """
     judge = _Judge(docs, learn_from)

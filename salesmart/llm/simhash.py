@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.batches import text_slices
 from salesmart.llm.components import connected_components, join_labels
+from salesmart.llm.lookups import look_up
 from salesmart.session import checkpoint_root
 
 #: Seed of the shingle hash (Spark's own xxhash64 uses the same one).
@@ -214,10 +215,10 @@ def near_duplicates(docs: DataFrame, max_bits: int = 4, shingle_words: int = 4)
     """
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs.select("doc_id", "text"), shingle_words).checkpoint()
-    labelled = _components(prints, F.min("doc_id"), max_bits)
+    labelled = _components(prints, F.min("doc_id"), max_bits).checkpoint()
     firsts = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    member = labelled.join(firsts, "component").select("fp", "component_id")
-    return prints.join(member, "fp").select(
+    member = look_up(labelled, firsts, "component").select("fp", "component_id").checkpoint()
+    return look_up(prints, member, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

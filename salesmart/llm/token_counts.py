@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.batches import text_slices
 from salesmart.llm.encoding import worker_encoder
+from salesmart.llm.lookups import look_up
 from salesmart.session import checkpoint_root, path_exists
 
 CACHE_SCHEMA = "tokenizer string, digest string, n_tokens long"
@@ -63,6 +64,6 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, cache_path: str, limit: i
     chosen = texts.join(misses, ["row", "digest"], "left_semi").dropDuplicates(["row", "digest"])
     fresh = _encode(chosen, tokenizer_json)
     fresh.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache_path)
-    return digests.join(stored(), "digest").select(
+    return look_up(digests, stored(), "digest").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )

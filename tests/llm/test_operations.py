@@ -21,6 +21,7 @@ import corpus_pipeline
 from salesmart.llm import contamination, language, neighbours, packing, personal_data, repeats, simhash
 from salesmart.llm import token_counts, toxicity, url_rules
 from salesmart.llm.encoding import WordEncoder, read_tokenizer
+from salesmart.llm.lookups import look_up
 from salesmart.llm.suffixes import suffix_order
 from salesmart.session import scratch_path
 
@@ -99,6 +100,27 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [(r.lang_pred, r.score) for r in nothing.collect()] == [("und", 0.0)]
 
 
+def test_texts_in_a_language_that_was_not_learnt_are_rejected(spark):
+    rng = random.Random(3)
+    # Invented languages of a few syllables each; the last one is never learnt.
+    parts = [["sch", "ung", "keit", "ber"], ["eau", "oux", "tion", "que"], ["ost", "ando", "lla", "cio"], ["wyn", "ddu", "pfy", "gwr"]]
+    kinds = [k % 4 for k in range(1200)]
+    texts = [" ".join("".join(rng.choices(parts[k], k=3)) for _ in range(30)) for k in kinds]
+    data = docs(spark, texts, [None if k == 3 else f"x{k}" for k in kinds])
+    rejected = {r.doc_id: r.rejected for r in language.identify_languages(data, F.col("doc_id") % 5 != 0).collect()}
+    assert np.mean([rejected[n] for n, k in enumerate(kinds) if k == 3]) > 0.9
+    assert np.mean([rejected[n] for n, k in enumerate(kinds) if k != 3]) < 0.01
+    assert language.keep_known_languages(data).where("lang IS NULL").count() < 30
+
+
+def test_common_and_rare_keys_are_looked_up_alike(spark):
+    rows = spark.createDataFrame([(n, n if n % 3 else 0) for n in range(300)], "row long, key long")
+    values = spark.createDataFrame([(n, -n) for n in range(0, 300, 2)], "key long, value long")
+    expected = sorted((k, n, -k) for n in range(300) for k in [n if n % 3 else 0] if k % 2 == 0)
+    for parts in (1, 10, 10_000):
+        assert sorted(tuple(r) for r in look_up(rows, values, "key", parts).collect()) == expected
+
+
 def test_url_rules_and_templates(spark):
     rules = [url_rules.Rule("block", "net", "/"), url_rules.Rule("allow", "a.net", "/en/")]
     rules += [url_rules.Rule("block", "b.org", f"/p{k}x") for k in range(9)]
