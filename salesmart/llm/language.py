@@ -27,6 +27,8 @@ from salesmart.llm.words import LetterGroups, numbered_words
 BUCKETS, WIDTH, GROUPS = 1 << 15, 16, (2, 3, 4)
 #: Text scored at once: every distinct word's letter groups are held with a share for each language.
 SCORED_BYTES = 2 << 20
+#: Distinct words whose letter groups are looked up at once, in bytes: each byte takes a table row for each group length.
+LOOKED_UP_BYTES = 128 << 10
 #: Training sample: about so many excerpts per language, of so many characters, and most languages.
 SAMPLE_ROWS, SAMPLE_CHARS, MAX_LANGUAGES = 1500, 400, 500
 #: Share of the calibration excerpts that rejection may cost.
@@ -70,13 +72,18 @@ class LanguageModel:
 def _sums(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sum of ``table``'s rows over the letter groups of each text, and the number of groups as a column."""
     words, codes, offsets = numbered_words(texts)
-    groups = LetterGroups(words, len(table) - 1)
-    totals = np.zeros((len(words), table.shape[1] + 1))
-    for size in GROUPS:
-        buckets = groups.at_each_byte(size)
-        totals[:, :-1] += sums_by_row(table[buckets], groups.offsets)
-        totals[:, -1] += sums_by_row((buckets < groups.buckets).astype(np.int64), groups.offsets)
-    by_text = sums_by_row(totals[codes], offsets)
+    totals = np.zeros((len(words), table.shape[1] + 1), order="F")
+    done = 0
+    for piece in text_slices([pa.record_batch([words], names=["word"])], "word", LOOKED_UP_BYTES):
+        groups = LetterGroups(piece.column("word"), len(table) - 1)
+        part = totals[done : done + piece.num_rows]
+        for size in GROUPS:
+            buckets = groups.at_each_byte(size)
+            part[:, :-1] += sums_by_row(table[buckets], groups.offsets)
+            part[:, -1] += sums_by_row((buckets < groups.buckets).astype(np.int64), groups.offsets)
+        done += piece.num_rows
+    # Column by column, since a text has many more words than there are distinct ones.
+    by_text = np.column_stack([sums_by_row(column[codes], offsets) for column in totals.T])
     return by_text[:, :-1], by_text[:, -1:]
 
 

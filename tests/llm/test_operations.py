@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -113,6 +114,17 @@ def test_texts_in_a_language_that_was_not_learnt_are_rejected(spark):
     assert language.keep_known_languages(data).where("lang IS NULL").count() < 30
 
 
+def test_languages_of_many_different_words_are_scored_in_little_memory():
+    model = language.train(["aba abba baa"] * 9 + ["xyx yxxy yyx"] * 9, ["a"] * 9 + ["x"] * 9)
+    # Numbers stand for words of which none comes twice.
+    texts = pa.array([" ".join(map(str, range(start, start + 20_000))) for start in range(10**6, 10**6 + 240_000, 20_000)])
+    tracemalloc.start()
+    model.predict(texts)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 60e6
+
+
 def test_common_and_rare_keys_are_looked_up_alike(spark):
     rows = spark.createDataFrame([(n, n if n % 3 else 0) for n in range(300)], "row long, key long")
     values = spark.createDataFrame([(n, -n) for n in range(0, 300, 2)], "key long, value long")
