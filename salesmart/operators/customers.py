@@ -8,7 +8,12 @@ months there are.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Callable, Iterable, Iterator
+from itertools import combinations, groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,26 +62,72 @@ def bought_together(transactions: DataFrame, dim: DataFrame) -> DataFrame:
     return pairs.select("first_category", "second_category", "customers", (F.col("customers") / expected).alias("lift"))
 
 
+def _name_bits(names: list[str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each batch of customers, one row of bits per name: who bought it."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("names")
+            places = pc.fill_null(pc.index_in(lists.flatten(), pa.array(names, pa.string())), -1).to_numpy()
+            customers = pc.list_parent_indices(lists).to_numpy()
+            bought = np.zeros((len(names), len(lists)), dtype=bool)
+            bought[places[places >= 0], customers[places >= 0]] = True
+            yield pa.record_batch([pa.array([np.packbits(bought, axis=1).tobytes()], pa.binary())], names=["bits"])
+
+    return pack
+
+
+def _set_counts(sets: np.ndarray, names: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the customers who bought all of each set; a set is a row of name numbers."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(sets), dtype=np.int64)
+        for bits in (value for batch in batches for value in batch.column("bits")):
+            bought = np.frombuffer(bits.as_py(), dtype=np.uint8).reshape(names, -1)
+            for start in range(0, len(sets), 256):
+                first, *others = sets[start : start + 256].T
+                every = bought[first]
+                for name in others:
+                    every &= bought[name]
+                totals[start : start + 256] += np.bitwise_count(every).sum(axis=1, dtype=np.int64)
+        yield pa.record_batch([pa.array(np.arange(len(sets))), pa.array(totals)], names=["number", "customers"])
+
+    return count
+
+
+def _one_larger(sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """The sets with one name more of which every part is among ``sets``, all in ascending order."""
+    known = set(sets)
+    pairs = (pair for _, same in groupby(sorted(sets), key=lambda x: x[:-1]) for pair in combinations(same, 2))
+    larger = ((*first, second[-1]) for first, second in pairs)
+    return [x for x in larger if all(part in known for part in combinations(x, len(x) - 1))]
+
+
 def frequent_sets(transactions: DataFrame, dim: DataFrame, percent: int = 10, least_size: int = 3) -> DataFrame:
     """Sets of ``least_size`` or more category names that at least ``percent`` % of the customers bought all of.
 
-    Every such set has a row, also if it is part of a larger one.  Spark's frequent-pattern
-    trees count the sets, so none is formed that too few customers hold.  Needs a
-    checkpoint folder.
+    Every such set has a row, also if it is part of a larger one.  Sets are counted by size,
+    and only those whose parts are all frequent.  Customers are kept as bits, one row of bits
+    per frequent name, so that a set costs a task a few operations on whole rows.  The driver
+    holds the names and sets found, never customers.  Needs a checkpoint folder.
     """
     baskets = _customer_names(transactions, dim).select("names").checkpoint()
     everyone = baskets.count()
-    if everyone == 0:
-        return baskets.select(F.col("names").alias("categories"), F.lit(0).cast("bigint").alias("customers"), F.lit(0.0).alias("share"))
-    # The share lies half a customer below the limit, where rounding can't move it past one.
-    least = -(-everyone * percent // 100)
-    model = FPGrowth(itemsCol="names", minSupport=(least - 0.5) / everyone, minConfidence=1.0).fit(baskets)
-    found = model.freqItemsets.where(F.size("items") >= least_size)
-    return found.select(
-        F.array_sort("items").alias("categories"),
-        F.col("freq").alias("customers"),
-        (F.col("freq") / F.lit(everyone)).alias("share"),
-    )
+    least = max(1, -(-everyone * percent // 100))
+    own = baskets.select(F.explode("names").alias("name")).groupBy("name").agg(F.count("*").alias("customers"))
+    frequent = sorted(own.where(F.col("customers") >= least).collect())
+    names = [r["name"] for r in frequent]
+    found = {(number,): r["customers"] for number, r in enumerate(frequent)}
+    bits = baskets.mapInArrow(_name_bits(names), "bits binary").checkpoint()
+    sets = _one_larger(list(found))
+    while sets:
+        counts = bits.mapInArrow(_set_counts(np.array(sets), len(names)), "number long, customers long")
+        total = counts.groupBy("number").agg(F.sum("customers").alias("customers")).where(F.col("customers") >= least)
+        level = {sets[r["number"]]: r["customers"] for r in total.collect()}
+        found |= level
+        sets = _one_larger(list(level))
+    rows = [([names[n] for n in x], customers, customers / everyone) for x, customers in found.items() if len(x) >= least_size]
+    return transactions.sparkSession.createDataFrame(rows, "categories array<string>, customers long, share double")
 
 
 def purchase_streaks(transactions: DataFrame, gap: int = 30) -> DataFrame:

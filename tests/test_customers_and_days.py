@@ -6,6 +6,8 @@ import datetime as dt
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,3 +208,14 @@ def test_stored_reports_equal_the_reports_of_the_same_rows(spark, small_dir):
     months = {(day and day.replace(day=1), name) for day, name in sales}
     assert {(r.period, r.category_name) for r in stored if r.report == "monthly_category_sales"} == months
     assert {r.category_name for r in stored if r.report == "avg_transaction_by_category"} == set(by_name)
+
+
+def test_customers_of_a_set_are_counted_on_rows_of_bits():
+    names = ["a", "b", "c"]
+    bought = [["a", "b", "c"], ["a", "b", "other"], [], ["c"]] * 5 + [["b", "c"]]
+    batches = [pa.record_batch([pa.array(part, pa.list_(pa.string()))], names=["names"]) for part in (bought[:11], bought[11:])]
+    bits = list(customers._name_bits(names)(batches))
+    assert sum(len(value.as_py()) for batch in bits for value in batch.column("bits")) == 2 * 3 * 2
+    (counts,) = customers._set_counts(np.array([(0, 1), (0, 2), (1, 2)]), len(names))(bits)
+    assert counts.column("customers").to_pylist() == [10, 5, 6]
+    assert customers._one_larger([(0, 1), (0, 2), (1, 2), (1, 3)]) == [(0, 1, 2)]
